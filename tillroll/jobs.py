@@ -8,12 +8,20 @@ store under the session's shared folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.columns import upper_case_columns
-from tillroll.operators import aggregates, joins, ordering, windows
-from tillroll.plans import reports
-from tillroll.sources.tables import TableSet
+from tillroll.functions.ratings import parse_rating, rating_to_json
+from tillroll.operators import aggregates, joins, merge, ordering, windows
+from tillroll.plans import checks, generate, loads, pipeline, reports, views
+from tillroll.plans.warehouse import Warehouse
+from tillroll.schemas import STG_PRODUCTS_RAW
+from tillroll.session import utc_now
+from tillroll.sources import api, csv_files, landed_csv
+from tillroll.sources.tables import TableSet, read_table
 
 # The category the dashboard's single-category panels show by default. Its
 # apostrophe is part of the value and travels as a bound literal.
@@ -220,3 +228,212 @@ def query_audit(spark: SparkSession, folder: str) -> DataFrame:
 def approx_query_runtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile run time per schema and type."""
     return aggregates.query_runtime_quantiles(_tables(spark, folder).query_history)
+
+
+# -- jobs that write: each runs in a fresh table store -------------------------
+
+STAGING_TABLES = ("stg_products_raw", "stg_sales_raw")
+CORE_TABLES = ("dim_products", "fact_sales")
+
+
+def seeded_store(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]) -> Warehouse:
+    """A fresh table store holding copies of ``tables`` from ``folder`` as version 1."""
+    store = Warehouse.for_run(spark, label)
+    for name in tables:
+        layer = "staging" if name in STAGING_TABLES else "core"
+        store.publish(layer, name, read_table(spark, folder, name))
+    return store
+
+
+def merge_products(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Upsert staged products into the dimension and return the published dimension."""
+    store = seeded_store(spark, folder, "merge-products", ("stg_products_raw", "dim_products"))
+    return pipeline.merge_into_dimension(store, run_time)
+
+
+def run_transformation(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge routine on the stored tables at the current time; one status row."""
+    store = seeded_store(spark, folder, "run-transformation", ("stg_products_raw", "dim_products"))
+    return pipeline.run_transformation(store)
+
+
+def merge_match_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged and dimension products split into matched, insert and keep rows."""
+    t = _tables(spark, folder)
+    return joins.merge_match_join(t.stg_products_raw, t.dim_products)
+
+
+def audit_timestamps(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The merge's created_at and updated_at per matched, inserted and kept row."""
+    t = _tables(spark, folder)
+    return merge.audit_timestamps(t.stg_products_raw, t.dim_products, run_time or utc_now())
+
+
+def project_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged products shaped as dimension rows."""
+    return merge.project_rename(_tables(spark, folder).stg_products_raw)
+
+
+def json_path_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating text of each staged product parsed into rate, count and validity."""
+    staged = _tables(spark, folder).stg_products_raw
+    rating = parse_rating(F.col("rating"))
+    return staged.select(
+        "id", "rating",
+        rating.getField("rate").alias("rate"),
+        rating.getField("count").alias("count"),
+        rating.getField("valid").alias("valid"),
+    )
+
+
+def dedupe_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the fact without exact repeated rows; return the new version."""
+    store = seeded_store(spark, folder, "dedupe-fact", ("fact_sales",))
+    return loads.dedupe_fact(store)
+
+
+def fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append all staged sales to the fact; return the fact afterwards."""
+    store = seeded_store(spark, folder, "fact-append", ("stg_sales_raw", "fact_sales"))
+    return loads.fact_append(store)
+
+
+def fact_append_idempotent(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the staged sales the fact lacks; return the appended rows."""
+    store = seeded_store(spark, folder, "fact-append-idempotent", ("stg_sales_raw", "fact_sales"))
+    return loads.fact_append_idempotent(store)
+
+
+def load_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed product file into product staging; return the good records."""
+    store = Warehouse.for_run(spark, "load-products")
+    return loads.load_product_files(store, _tables(spark, folder).landed_files)
+
+
+def load_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load landed sales files and append the new sales to the fact; return them."""
+    store = seeded_store(spark, folder, "load-sales", ("fact_sales",))
+    return loads.load_sales_files(store, _tables(spark, folder).landed_files)
+
+
+def _first_file(spark: SparkSession, folder: str, prefix: str) -> str:
+    files = _tables(spark, folder).landed_files.filter(F.col("file_name").startswith(prefix))
+    first = files.orderBy("landed_at", "file_name").select("file_name").first()
+    return first["file_name"] if first else f"{prefix}missing.csv"
+
+
+def copy_into_products(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Load one landed product file (by default the earliest) into product staging."""
+    store = Warehouse.for_run(spark, "copy-products")
+    name = file_name or _first_file(spark, folder, "products_raw_")
+    return loads.copy_into_products(store, _tables(spark, folder).landed_files, name)
+
+
+def copy_into_sales(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Load one landed sales file (by default the earliest) into sales staging."""
+    store = Warehouse.for_run(spark, "copy-sales")
+    name = file_name or _first_file(spark, folder, "sales_raw_")
+    return loads.copy_into_sales(store, _tables(spark, folder).landed_files, name)
+
+
+def copy_skip_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine every landed record that cannot load; return them."""
+    store = Warehouse.for_run(spark, "quarantine")
+    return loads.reject_bad_records(store, _tables(spark, folder).landed_files)
+
+
+def sales_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: records read, loaded and rejected."""
+    files = _tables(spark, folder).landed_files
+    return landed_csv.reconciliation(landed_csv.landed_records(files), files)
+
+
+def create_or_replace_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset product staging to empty with its fixed schema; return it."""
+    store = seeded_store(spark, folder, "create-or-replace", ("stg_products_raw",))
+    return store.create_or_replace_table("staging", "stg_products_raw", STG_PRODUCTS_RAW)
+
+
+def create_reporting_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the two reporting views over copies of the fact and dimension."""
+    store = seeded_store(spark, folder, "views", CORE_TABLES)
+    return views.create_reporting_views(store)
+
+
+STORED_TABLES = ("stg_products_raw", "stg_sales_raw", "dim_products", "fact_sales", "api_responses",
+                 "landed_files", "query_history")
+
+
+def validate_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and pass flag of each stored table."""
+    return checks.validate_record_count(spark, STORED_TABLES, lambda name: read_table(spark, folder, name))
+
+
+def validate_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The load checks: staging counts and the star-join sample."""
+    return checks.validate_load(spark, lambda name: read_table(spark, folder, name))
+
+
+# Fixed parameters of the registered generator run, so that its rows repeat.
+GENERATOR_SEED = 7
+GENERATOR_AS_OF = "2025-06-30 12:00:00"
+
+
+def generate_sales(spark: SparkSession, folder: str, n: int = 5000) -> DataFrame:
+    """Generate ``n`` mock sales from the dimension, write them as CSV and read them back."""
+    store = Warehouse.for_run(spark, "generate-sales")
+    sales = generate.generate_sales(
+        spark, _tables(spark, folder).dim_products, n=n, seed=GENERATOR_SEED, as_of=GENERATOR_AS_OF
+    )
+    return csv_files.csv_sink(sales, f"{store.root}/landing/sales_raw.csv")
+
+
+def rest_json_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Product rows of every recorded 200 response whose body is a JSON array."""
+    return api.rest_json_source(_tables(spark, folder).api_responses)
+
+
+def rest_fetch_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Each endpoint's attempts, total wait and outcome under the retry policy."""
+    return api.replay_fetches(_tables(spark, folder).api_responses).drop("response_id")
+
+
+def nested_to_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each API product's rating written as JSON text."""
+    rows = api.rest_json_source(_tables(spark, folder).api_responses)
+    return rows.select("response_id", "position", rating_to_json(F.col("rating")).alias("rating_json"))
+
+
+def ingest_products_api(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the API fetches, land, stage and load the products; return the records."""
+    store = Warehouse.for_run(spark, "ingest-products")
+    return pipeline.ingest_products_api(store, _tables(spark, folder).api_responses)
+
+
+def run_elt(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch job on copies of the stored tables; one status row per step.
+
+    Step failures (such as a merge refused because two fetched pages disagree
+    about one product) are reported as rows rather than raised.
+    """
+    store = seeded_store(spark, folder, "elt", CORE_TABLES)
+    t = _tables(spark, folder)
+    return pipeline.run_elt(store, t.api_responses, t.landed_files, strict=False)
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write product staging as a header CSV folder and read it back."""
+    store = Warehouse.for_run(spark, "csv-sink")
+    return csv_files.csv_sink(_tables(spark, folder).stg_products_raw, f"{store.root}/export/stg_products_raw")
+
+
+def stage_gzip(spark: SparkSession, folder: str) -> DataFrame:
+    """Land sales staging in a gzip stage and read it back."""
+    store = Warehouse.for_run(spark, "stage-gzip")
+    return csv_files.stage_gzip(_tables(spark, folder).stg_sales_raw, f"{store.root}/stage", "stg_sales_raw")
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed sales files read by column name with types inferred from the values."""
+    files = _tables(spark, folder).landed_files
+    return csv_files.csv_scan_inferred(files, "sales_raw_", list(landed_csv.SALES_HEADER))

@@ -107,3 +107,20 @@ def merge_match_join(source: DataFrame, target: DataFrame, target_columns: Seque
         "target_title", *extra,
     )
     return paired.unionByName(source_nulls).unionByName(target_nulls).select(*out)
+
+
+# DuckDB reference SQL for merge_match_join over the stored tables.
+MERGE_MATCH_JOIN_SQL = """
+WITH src AS (SELECT DISTINCT * FROM stg_products_raw),
+paired AS (
+  SELECT coalesce(s.id, t.product_id) AS product_id,
+         CASE WHEN s.id IS NOT NULL AND t.product_id IS NOT NULL THEN 'matched'
+              WHEN s.id IS NOT NULL THEN 'insert' ELSE 'keep' END AS branch,
+         s.title AS source_title, t.title AS target_title
+  FROM (SELECT * FROM src WHERE id IS NOT NULL) s
+  FULL OUTER JOIN (SELECT * FROM dim_products WHERE product_id IS NOT NULL) t ON s.id = t.product_id
+)
+SELECT * FROM paired
+UNION ALL SELECT id, 'insert', title, NULL FROM src WHERE id IS NULL
+UNION ALL SELECT product_id, 'keep', NULL, title FROM dim_products WHERE product_id IS NULL
+"""

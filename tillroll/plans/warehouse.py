@@ -60,7 +60,7 @@ class Warehouse:
         return f"`{self.database(layer)}`.`{table}`"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
@@ -129,3 +129,7 @@ class Warehouse:
     def scratch_dir(self, label: str) -> str:
         """A fresh folder under the store's root for intermediate results."""
         return f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:10]}"
+
+
+# DuckDB reference SQL: product staging reset to empty keeps only its columns.
+CREATE_OR_REPLACE_TABLE_SQL = "SELECT * FROM stg_products_raw WHERE false"

@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,19 +41,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir``. When it is unset, a folder under the
-    session's warehouse directory is chosen and registered, so that later
-    ``DataFrame.checkpoint()`` calls use the same place.
+    Reads ``spark.checkpoint.dir`` (the folder a cluster names for all
+    executors). When it is unset, as in local runs and tests, a folder under
+    the session's warehouse directory is registered as the checkpoint folder,
+    so that later ``DataFrame.checkpoint()`` calls use the same place.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not conf_dir:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         conf_dir = warehouse.rstrip("/") + "/_tillroll_shared"
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(conf_dir)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(conf_dir)
     return conf_dir.rstrip("/")
 
 
