@@ -18,10 +18,14 @@ from tillroll.functions.ratings import parse_rating, rating_to_json
 from tillroll.operators import aggregates, joins, merge, ordering, windows
 from tillroll.plans import checks, generate, loads, pipeline, reports, views
 from tillroll.plans.warehouse import Warehouse
-from tillroll.schemas import STG_PRODUCTS_RAW
+from tillroll.schemas import FACT_SALES, LANDED_FILES, QUERY_HISTORY, STG_PRODUCTS_RAW
 from tillroll.session import utc_now
 from tillroll.sources import api, csv_files, landed_csv
-from tillroll.sources.tables import TableSet, read_table
+from tillroll.sources.tables import TableSet, read_table, table_path
+from tillroll.streaming import monthly_units as monthly_units_stream
+from tillroll.streaming import query_audit as query_audit_stream
+from tillroll.streaming import sales_files as sales_files_stream
+from tillroll.streaming.common import table_stream
 
 # The category the dashboard's single-category panels show by default. Its
 # apostrophe is part of the value and travels as a bound literal.
@@ -437,3 +441,26 @@ def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Landed sales files read by column name with types inferred from the values."""
     files = _tables(spark, folder).landed_files
     return csv_files.csv_scan_inferred(files, "sales_raw_", list(landed_csv.SALES_HEADER))
+
+
+# -- streams -------------------------------------------------------------------
+
+def stream_monthly_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the fact's rows into monthly unit totals; return the totals."""
+    store = Warehouse.for_run(spark, "stream-monthly-units")
+    sales = table_stream(spark, table_path(folder, "fact_sales"), FACT_SALES, max_files_per_trigger=1)
+    return monthly_units_stream.run_monthly_units(store, sales, f"{store.root}/_checkpoints/monthly_units")
+
+
+def stream_query_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the query log into the ingestion role's audit; return it."""
+    store = Warehouse.for_run(spark, "stream-query-audit")
+    rows = table_stream(spark, table_path(folder, "query_history"), QUERY_HISTORY, max_files_per_trigger=1)
+    return query_audit_stream.run_query_audit(store, rows, f"{store.root}/_checkpoints/query_audit")
+
+
+def stream_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landing catalogue into the fact; return every appended sale."""
+    store = seeded_store(spark, folder, "stream-sales-files", ("fact_sales",))
+    files = table_stream(spark, table_path(folder, "landed_files"), LANDED_FILES, max_files_per_trigger=1)
+    return sales_files_stream.run_sales_files(store, files, f"{store.root}/_checkpoints/sales_files")
