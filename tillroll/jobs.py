@@ -18,9 +18,10 @@ from tillroll.functions.ratings import parse_rating, rating_to_json
 from tillroll.operators import aggregates, joins, merge, ordering, windows
 from tillroll.plans import checks, generate, loads, pipeline, reports, views
 from tillroll.plans.warehouse import Warehouse
-from tillroll.schemas import FACT_SALES, LANDED_FILES, QUERY_HISTORY, STG_PRODUCTS_RAW
+from tillroll.schemas import FACT_SALES, LANDED_FILES, QUERY_HISTORY, STG_PRODUCTS_RAW, TABLE_SCHEMAS
+from tillroll.functions.times import parse_timestamp_text
 from tillroll.session import utc_now
-from tillroll.sources import api, csv_files, landed_csv
+from tillroll.sources import api, csv_files, fallback, landed_csv
 from tillroll.sources.tables import TableSet, read_table, table_path
 from tillroll.streaming import monthly_units as monthly_units_stream
 from tillroll.streaming import query_audit as query_audit_stream
@@ -241,11 +242,15 @@ CORE_TABLES = ("dim_products", "fact_sales")
 
 
 def seeded_store(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]) -> Warehouse:
-    """A fresh table store holding copies of ``tables`` from ``folder`` as version 1."""
+    """A fresh table store whose first version of ``tables`` is the data in ``folder``.
+
+    The tables are registered in place; the store copies one only before its
+    first append, so ``folder`` is never written.
+    """
     store = Warehouse.for_run(spark, label)
     for name in tables:
         layer = "staging" if name in STAGING_TABLES else "core"
-        store.publish(layer, name, read_table(spark, folder, name))
+        store.adopt(layer, name, table_path(folder, name), TABLE_SCHEMAS[name])
     return store
 
 
@@ -464,3 +469,33 @@ def stream_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     store = seeded_store(spark, folder, "stream-sales-files", ("fact_sales",))
     files = table_stream(spark, table_path(folder, "landed_files"), LANDED_FILES, max_files_per_trigger=1)
     return sales_files_stream.run_sales_files(store, files, f"{store.root}/_checkpoints/sales_files")
+
+
+def cast_timestamp_ntz(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged sale-time text converted to timestamps; any non-conforming text fails the job."""
+    staged = _tables(spark, folder).stg_sales_raw
+    return staged.select(
+        "sales_id",
+        F.col("transaction_date").alias("date_text"),
+        parse_timestamp_text(F.col("transaction_date"), "sale time").alias("ts"),
+    )
+
+
+def query_with_fallback(spark: SparkSession, folder: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """The one-category top-products panel, live, with an offline snapshot behind it.
+
+    The job first saves the report as the offline snapshot (as the dashboard's
+    export would), then runs the live query; the same category filter and
+    columns apply to whichever source answers.
+    """
+    store = Warehouse.for_run(spark, "query-with-fallback")
+    snapshot = f"{store.root}/snapshots/vw_sales_by_prod_ctgry"
+    report = top_products_by_category(spark, folder)
+    csv_files.write_csv_folder(upper_case_columns(report), snapshot)
+    return fallback.query_with_fallback(
+        spark,
+        lambda: top_products_by_category(spark, folder),
+        snapshot,
+        report.schema,
+        lambda df: reports.filter_bound_param(df, category),
+    )

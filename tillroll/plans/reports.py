@@ -424,3 +424,8 @@ SELECT sales_id, qty, unit_price, total_amt,
          = ROUND(CAST(qty AS DECIMAL(20,0)) * CAST(unit_price AS DECIMAL(38,6)), 2) AS total_matches
 FROM fact_sales
 """
+
+
+CAST_TIMESTAMP_NTZ_SQL = """
+SELECT sales_id, transaction_date AS date_text, CAST(transaction_date AS TIMESTAMP) AS ts FROM stg_sales_raw
+"""

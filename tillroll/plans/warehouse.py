@@ -10,6 +10,9 @@ in place:
   the current version while writing the next.
 * ``append`` adds files to the current version through Spark's commit
   protocol; a failed job commits nothing.
+* ``adopt`` registers existing Parquet data as a table's current version
+  without copying it. The store never writes into a location it does not own:
+  the first append to an adopted table first publishes a copy under the root.
 * Views are stored as SQL text over the catalog tables, so they resolve the
   current version each time they are read.
 """
@@ -30,6 +33,13 @@ log = logging.getLogger(__name__)
 LAYERS = ("staging", "core", "analytics")
 
 
+def _plain_path(path: str) -> str:
+    """A path without a ``file:`` scheme, for comparing local locations."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path.rstrip("/")
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -114,8 +124,25 @@ class Warehouse:
         log.info("published a new version of %s", self.name(layer, table))
         return self.table(layer, table)
 
+    def adopt(self, layer: str, table: str, path: str, schema: T.StructType) -> DataFrame:
+        """Register Parquet data at ``path`` as the table's current version, in place."""
+        name = self.name(layer, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+        return self.table(layer, table)
+
+    def owns(self, layer: str, table: str) -> bool:
+        """Whether the table's current version lies under this store's root."""
+        return _plain_path(self.location(layer, table)).startswith(_plain_path(self.root) + "/")
+
     def append(self, layer: str, table: str, df: DataFrame) -> None:
-        """Append ``df`` (columns by name) to the table's current version."""
+        """Append ``df`` (columns by name) to the table's current version.
+
+        An adopted table is first copied into the store, so appends never
+        touch data the store does not own.
+        """
+        if not self.owns(layer, table):
+            self.publish(layer, table, self.table(layer, table))
         name = self.name(layer, table)
         columns = self.table(layer, table).columns
         df.select(*columns).write.insertInto(name)
