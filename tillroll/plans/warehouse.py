@@ -54,8 +54,12 @@ class Warehouse:
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> "Warehouse":
-        """A new, empty store in a unique folder under the session's shared folder."""
-        store = cls(spark, new_run_dir(spark, label))
+        """A new, empty store in a unique folder under the session's shared folder.
+
+        Its layer databases carry a prefix unique to the run, so runs sharing a
+        session never see each other's tables.
+        """
+        store = cls(spark, new_run_dir(spark, label), prefix=f"run_{uuid.uuid4().hex[:12]}_")
         store.create_layers()
         return store
 
