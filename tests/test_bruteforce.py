@@ -242,3 +242,14 @@ def test_approx_runtime_quantiles_rank_error(spark, scale):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got[key][col]]
             assert any(abs(rank - target) <= 0.01 * n + 1e-9 for rank in ranks), (key, q)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_summary_adds_up_to_rejected_records(spark, scale):
+    folder = data_dir(scale)
+    per_file = collections.Counter()
+    for row in jobs.quarantine_summary(spark, folder).collect():
+        per_file[row["file_name"]] += row["rejected"]
+    expected = {r["file_name"]: r["rejected"] for r in jobs.sales_load_reconciliation(spark, folder).collect()
+                if r["rejected"]}
+    assert dict(per_file) == expected

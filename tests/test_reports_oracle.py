@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck, rows_of, spark_rows
 from tillroll import jobs
+from tillroll.operators import quality as Q
 from tillroll.plans import reports as R
 
 CASES = {
@@ -43,6 +44,8 @@ CASES = {
     "query_count_avg": (jobs.query_count_avg, R.QUERY_COUNT_AVG_SQL),
     "query_audit": (jobs.query_audit, R.QUERY_AUDIT_SQL),
     "dedupe_rows": (lambda s, f: jobs._tables(s, f).fact_sales.distinct(), R.DEDUPE_FACT_SALES_SQL),
+    "price_drift_by_product": (jobs.price_drift_by_product, Q.PRICE_DRIFT_BY_PRODUCT_SQL),
+    "duplicate_sales_audit": (jobs.duplicate_sales_audit, Q.DUPLICATE_SALES_AUDIT_SQL),
 }
 
 ORDERED = {"growth_series", "query_audit"}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import upper_case_columns
 from tillroll.functions.ratings import parse_rating, rating_to_json
-from tillroll.operators import aggregates, joins, merge, ordering, windows
+from tillroll.operators import aggregates, joins, merge, ordering, quality, windows
 from tillroll.plans import checks, generate, loads, pipeline, reports, views
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import FACT_SALES, LANDED_FILES, QUERY_HISTORY, STG_PRODUCTS_RAW, TABLE_SCHEMAS
@@ -499,3 +499,22 @@ def query_with_fallback(spark: SparkSession, folder: str, category: str = DEFAUL
         report.schema,
         lambda df: reports.filter_bound_param(df, category),
     )
+
+
+# -- data quality --------------------------------------------------------------
+
+def price_drift_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: sales sold at a price other than the current catalogue price."""
+    t = _tables(spark, folder)
+    return quality.price_drift_by_product(t.fact_sales, t.dim_products)
+
+
+def duplicate_sales_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales ids the fact holds more than once, and whether the copies agree."""
+    return quality.duplicate_sales_audit(_tables(spark, folder).fact_sales)
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected landed records per file and reason."""
+    files = _tables(spark, folder).landed_files
+    return quality.quarantine_summary(landed_csv.rejected_records(landed_csv.landed_records(files)))
