@@ -62,8 +62,7 @@ def dense_rank_in_category(spark: SparkSession, folder: str) -> DataFrame:
 def filter_on_rank(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Category-and-title totals with dense rank at most ``n``."""
     t = _tables(spark, folder)
-    ranked = windows.dense_rank_in_category(aggregates.units_by_product(t.fact_sales, t.dim_products))
-    return windows.filter_on_rank(ranked, n)
+    return windows.top_ranks_in_category(aggregates.units_by_product(t.fact_sales, t.dim_products), n)
 
 
 def filter_bound_param(spark: SparkSession, folder: str, category: str | None = DEFAULT_CATEGORY) -> DataFrame:

@@ -79,22 +79,28 @@ def merge_match_join(source: DataFrame, target: DataFrame, target_columns: Seque
     ``insert`` rows).
     """
     extra = list(target_columns)
-    src = source.distinct().select(
-        F.col("id").alias("product_id"), F.col("title").alias("source_title"), F.lit(True).alias("_in_source")
-    )
-    tgt = target.select(
-        "product_id", F.col("title").alias("target_title"), *extra, F.lit(True).alias("_in_target")
+    src = source.distinct().select(F.col("id").alias("product_id"), F.col("title").alias("source_title"))
+    tgt = target.select("product_id", F.col("title").alias("target_title"), *extra)
+    keyed_src = src.filter(F.col("product_id").isNotNull())
+    keyed_tgt = tgt.filter(F.col("product_id").isNotNull())
+    # Inner and anti-joins instead of one full outer join: adaptive execution
+    # can split a hot key in these, but not in a full outer join.
+    out = ["product_id", "branch", "source_title", "target_title", *extra]
+    matched = keyed_src.join(keyed_tgt, "product_id", "inner").select(
+        "product_id", F.lit("matched").alias("branch"), "source_title", "target_title", *extra
     )
-    keyed = src.filter(F.col("product_id").isNotNull()).join(
-        tgt.filter(F.col("product_id").isNotNull()), "product_id", "full_outer"
+    source_only = keyed_src.join(keyed_tgt.select("product_id").distinct(), "product_id", "left_anti").select(
+        "product_id",
+        F.lit("insert").alias("branch"),
+        "source_title",
+        F.lit(None).cast("string").alias("target_title"),
+        *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in extra],
     )
-    branch = (
-        F.when(F.col("_in_source") & F.col("_in_target"), F.lit("matched"))
-        .when(F.col("_in_source"), F.lit("insert"))
-        .otherwise(F.lit("keep"))
+    target_only = keyed_tgt.join(keyed_src.select("product_id").distinct(), "product_id", "left_anti").select(
+        "product_id", F.lit("keep").alias("branch"), F.lit(None).cast("string").alias("source_title"),
+        "target_title", *extra,
     )
-    out = ["product_id", "branch", "source_title", "target_title", *extra]
-    paired = keyed.select("product_id", branch.alias("branch"), "source_title", "target_title", *extra)
+    paired = matched.unionByName(source_only).unionByName(target_only)
     source_nulls = src.filter(F.col("product_id").isNull()).select(
         "product_id",
         F.lit("insert").alias("branch"),

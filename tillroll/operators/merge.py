@@ -76,23 +76,27 @@ def merge_products(staged: DataFrame, dim: DataFrame, run_time: _dt.datetime | s
         "product_id", *[F.col(c).alias(f"_s_{c}") for c in attrs], F.lit(True).alias("_in_source")
     )
     target = dim.select(*DIM_COLUMNS)
-    keyed_target = target.filter(F.col("product_id").isNotNull()).withColumn("_in_target", F.lit(True))
-    joined = keyed_target.join(keyed_source, "product_id", "full_outer")
-    matched = F.col("_in_source") & F.col("_in_target")
-    inserted = F.col("_in_source") & F.col("_in_target").isNull()
+    keyed_target = target.filter(F.col("product_id").isNotNull())
+    # A left join keeps every target row and lets adaptive execution split a
+    # hot target key; new keys come from an anti-join against the target's keys.
+    joined = keyed_target.join(keyed_source, "product_id", "left")
 
     def pick(c: str) -> Column:
         if c in UPDATED_COLUMNS:
             return F.when(F.col("_in_source"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
-        if c == "created_at":
-            return F.when(inserted, now).otherwise(F.col(c)).alias(c)
         if c == "updated_at":
-            return F.when(matched, now).when(inserted, F.lit(None).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c)
-        if c == "product_id":
-            return F.col(c)
-        return F.when(inserted, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
+            return F.when(F.col("_in_source"), now).otherwise(F.col(c)).alias(c)
+        return F.col(c)
 
-    merged = joined.select(*[pick(c) for c in DIM_COLUMNS])
+    updated = joined.select(*[pick(c) for c in DIM_COLUMNS])
+    target_keys = keyed_target.select("product_id").distinct()
+    inserted = keyed_source.join(target_keys, "product_id", "left_anti").select(
+        "product_id",
+        *[F.col(f"_s_{c}").alias(c) for c in attrs],
+        now.alias("created_at"),
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+    )
+    merged = updated.unionByName(inserted)
     keyless_target = target.filter(F.col("product_id").isNull())
     keyless_source = source.filter(F.col("product_id").isNull()).select(
         *SOURCE_COLUMNS, now.alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at")

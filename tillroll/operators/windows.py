@@ -12,21 +12,41 @@ def dense_rank_in_category(units: DataFrame) -> DataFrame:
     """Add ``sales_rank``: dense rank of ``total_units_sold`` within the category.
 
     Largest first, null totals last; equal totals share a rank and the next
-    distinct total gets the next integer. The input is already one row per
-    (category, title), so each window partition holds one category's titles.
+    distinct total gets the next integer. A dense rank depends only on the
+    distinct totals, so the window runs over the distinct (category, total)
+    pairs, which are far fewer than titles when a category is large, and the
+    ranks are joined back on both columns (null-safe, so a null category or
+    total matches itself).
     """
+    values = units.select("category", "total_units_sold").distinct()
     by_units = Window.partitionBy("category").orderBy(F.col("total_units_sold").desc_nulls_last())
-    return units.select(
-        "category", "product_name", "total_units_sold", F.dense_rank().over(by_units).alias("sales_rank")
+    ranked = values.select(
+        F.col("category").alias("_category"),
+        F.col("total_units_sold").alias("_total"),
+        F.dense_rank().over(by_units).alias("sales_rank"),
     )
+    same = units["category"].eqNullSafe(ranked["_category"]) & units["total_units_sold"].eqNullSafe(ranked["_total"])
+    return units.join(ranked, same, "inner").select("category", "product_name", "total_units_sold", "sales_rank")
 
 
-def filter_on_rank(ranked: DataFrame, n: int = 3) -> DataFrame:
-    """Keep rows whose ``sales_rank`` is at most ``n``; ties may give more than n rows.
+def top_ranks_in_category(units: DataFrame, n: int = 3) -> DataFrame:
+    """Rows whose dense rank within the category is at most ``n``, with ``sales_rank``.
 
-    A rank filter directly over the window lets Spark apply a per-partition
-    group limit before the final window, so only candidate rows are shuffled.
+    The rank filter sits directly on the window, so Spark applies a group
+    limit inside each task before the shuffle by category: only each task's
+    top candidates move, however many titles a category has.
     """
+    if n < 1:
+        raise ValueError("n must be a positive integer")
+    by_units = Window.partitionBy("category").orderBy(F.col("total_units_sold").desc_nulls_last())
+    ranked = units.select(
+        "category", "product_name", "total_units_sold", F.dense_rank().over(by_units).alias("sales_rank")
+    )
+    return ranked.filter(F.col("sales_rank") <= n)
+
+
+def filter_on_rank(ranked: DataFrame, n: int = 3) -> DataFrame:
+    """Keep rows of a ranked report whose ``sales_rank`` is at most ``n``."""
     if n < 1:
         raise ValueError("n must be a positive integer")
     return ranked.filter(F.col("sales_rank") <= n)

@@ -26,8 +26,8 @@ def top_products_by_category(fact: DataFrame, dim: DataFrame, n: int = 3) -> Dat
     summed together; ties share a rank, so a category may return more than
     ``n`` rows.
     """
-    ranked = windows.dense_rank_in_category(aggregates.units_by_product(fact, dim))
-    return windows.filter_on_rank(ranked, n).select("category", "total_units_sold", "product_name", "sales_rank")
+    top = windows.top_ranks_in_category(aggregates.units_by_product(fact, dim), n)
+    return top.select("category", "total_units_sold", "product_name", "sales_rank")
 
 
 UNITS_BY_PRODUCT_SQL = """
