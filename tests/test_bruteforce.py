@@ -97,8 +97,8 @@ def py_product_good(fields):
     return py_rating(rating)[2]
 
 
-def py_sales_good(fields):
-    if len(fields) != 7 or fields[0] is None:
+def py_sales_good(fields, strict=True):
+    if len(fields) != 7 or (strict and fields[0] is None):
         return False
     for i in (1, 2):
         if fields[i] is not None and not WHOLE.fullmatch(fields[i]):
@@ -106,7 +106,7 @@ def py_sales_good(fields):
     for i in (3, 4):
         if fields[i] is not None and not DECIMAL.fullmatch(fields[i]):
             return False
-    return fields[5] is None or py_valid_time(fields[5])
+    return not strict or fields[5] is None or py_valid_time(fields[5])
 
 
 SCALES = ["sf0.01", "odd"]
@@ -253,3 +253,15 @@ def test_quarantine_summary_adds_up_to_rejected_records(spark, scale):
     expected = {r["file_name"]: r["rejected"] for r in jobs.sales_load_reconciliation(spark, folder).collect()
                 if r["rejected"]}
     assert dict(per_file) == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_copy_into_sales_keeps_id_and_time_unchecked(spark, scale):
+    folder = data_dir(scale)
+    name, _, content = sorted(_landed(spark, folder, "sales_raw_"), key=lambda f: (f[1], f[0]))[0]
+    expected = [
+        (name, line_no, f[0], int(f[1]) if f[1] else None, int(f[2]) if f[2] else None,
+         float(f[3]) if f[3] else None, float(f[4]) if f[4] else None, f[5], f[6])
+        for line_no, _, f in py_records(content) if py_sales_good(f, strict=False)
+    ]
+    assert_same_rows(spark_rows(jobs.copy_into_sales(spark, folder, name)), expected)

@@ -97,21 +97,24 @@ def copy_into_products(store: Warehouse, files: DataFrame, file_name: str) -> Da
 
 # -- sales ---------------------------------------------------------------------
 
-def _checked_sales(store: Warehouse, files: DataFrame) -> DataFrame:
+def _checked_sales(store: Warehouse, files: DataFrame, strict: bool = True) -> DataFrame:
     sales_files = files.filter(F.col("file_name").startswith(landed_csv.SALES_FILE_PREFIX))
-    return _materialize(store, "sales-records", landed_csv.sales_records(landed_csv.landed_records(sales_files)))
+    checked = landed_csv.sales_records(landed_csv.landed_records(sales_files), strict)
+    return _materialize(store, "sales-records", checked)
 
 
 def copy_into_sales(store: Warehouse, files: DataFrame, file_name: str) -> DataFrame:
     """Append one landed sales file to sales staging by position, date kept as text.
 
-    The header's ``sale_date`` binds to ``transaction_date`` by position. A
-    missing file is logged and gives no rows.
+    The header's ``sale_date`` binds to ``transaction_date`` by position. The
+    copy checks the field count and the numbers only; sales id and sale time
+    stay unchecked text until the fact load. A missing file is logged and
+    gives no rows.
     """
     chosen = _files_named(files, file_name)
     if chosen is None:
         return store.spark.createDataFrame([], _empty_schema(SALES_COPY_COLUMNS))
-    checked = _checked_sales(store, chosen)
+    checked = _checked_sales(store, chosen, strict=False)
     good = checked.filter(F.col("reason").isNull())
     _ensure_table(store, "staging", "stg_sales_raw", STG_SALES_RAW)
     store.append("staging", "stg_sales_raw", good.select(*STG_SALES_RAW.fieldNames()))

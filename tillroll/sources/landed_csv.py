@@ -145,12 +145,14 @@ def product_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_rating_valid")
 
 
-def sales_records(records: DataFrame) -> DataFrame:
+def sales_records(records: DataFrame, strict: bool = True) -> DataFrame:
     """Sales-file records with typed values and ``reason`` (null for a good record).
 
-    Good: exactly 7 fields, a non-null sales id, whole numbers or null in
-    product id and quantity, decimal numbers or null in the two amounts, and a
-    sale time that is null or 'YYYY-MM-DD HH:MM:SS' naming a real time.
+    Every rule: exactly 7 fields, whole numbers (optional minus sign) or null
+    in product id and quantity, decimal numbers or null in the two amounts.
+    The load rule (``strict``) also needs a non-null sales id and a sale time
+    that is null or 'YYYY-MM-DD HH:MM:SS' naming a real time; a plain copy into
+    staging keeps both as unchecked text.
     """
     f = {name: F.get(F.col("fields"), i) for i, name in enumerate(SALES_FIELDS)}
     typed = records.filter(F.col("file_name").startswith(SALES_FILE_PREFIX)).select(
@@ -164,18 +166,20 @@ def sales_records(records: DataFrame) -> DataFrame:
         strict_timestamp_text(f["transaction_date"]).alias("transaction_ts"),
         f["cust_id"].alias("cust_id"),
     )
+    reason = _shape_reason(len(SALES_FIELDS))
+    if strict:
+        reason = reason.when(f["sales_id"].isNull(), F.lit("missing sales_id"))
     reason = (
-        _shape_reason(len(SALES_FIELDS))
-        .when(f["sales_id"].isNull(), F.lit("missing sales_id"))
-        .when(f["product_id"].isNotNull() & F.col("product_id").isNull(), F.lit("product_id is not a whole number"))
+        reason.when(f["product_id"].isNotNull() & F.col("product_id").isNull(), F.lit("product_id is not a whole number"))
         .when(f["qty"].isNotNull() & F.col("qty").isNull(), F.lit("qty is not a whole number"))
         .when(f["unit_price"].isNotNull() & F.col("unit_price").isNull(), F.lit("unit_price is not a decimal number"))
         .when(f["total_amt"].isNotNull() & F.col("total_amt").isNull(), F.lit("total_amt is not a decimal number"))
-        .when(
+    )
+    if strict:
+        reason = reason.when(
             f["transaction_date"].isNotNull() & F.col("transaction_ts").isNull(),
             F.lit("sale time is not a real 'YYYY-MM-DD HH:MM:SS' time"),
         )
-    )
     return typed.withColumn("reason", reason)
 
 
