@@ -283,3 +283,20 @@ def test_fetch_retry_policy(script, attempts, sleeps):
     made = fetch_with_retry("http://example.invalid/products", ScriptedTransport(script), slept.append)
     assert len(made) == attempts
     assert slept == sleeps
+
+
+def test_inferred_scan_binds_columns_by_header_name(spark):
+    from tillroll.sources.csv_files import csv_scan_inferred
+
+    files = spark.createDataFrame(
+        [
+            (1, "sales_raw_a.csv", dt.datetime(2024, 1, 1), "sales_id,qty,note\n1,2,x\n2,3,y\n"),
+            (2, "sales_raw_b.csv", dt.datetime(2024, 1, 2), "﻿qty,sales_id,note\r\n5,3,\"z, w\"\r\n"),
+        ],
+        LANDED_FILES,
+    )
+    rows = csv_scan_inferred(files, "sales_raw_")
+    assert rows.columns == ["file_name", "line_no", "sales_id", "qty", "note"]
+    assert dict(rows.dtypes)["sales_id"] == "bigint" and dict(rows.dtypes)["note"] == "string"
+    got = {(r["sales_id"], r["qty"], r["note"]) for r in rows.collect()}
+    assert got == {(1, 2, "x"), (2, 3, "y"), (3, 5, "z, w")}

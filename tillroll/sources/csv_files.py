@@ -105,18 +105,24 @@ def stage_gzip(df: DataFrame, stage: str, name: str) -> DataFrame:
     return read_csv_folder(df.sparkSession, target, df.schema)
 
 
-def infer_column_types(records: DataFrame, header: list[str]) -> DataFrame:
-    """Type the fields of header-CSV records by column name, inferring from values.
+def file_headers(files: DataFrame) -> DataFrame:
+    """Each file's column names from its first line (byte-order mark and quotes removed)."""
+    first = F.substring_index(F.col("content"), "\n", 1)
+    clean = F.regexp_replace(F.regexp_replace(first, "^\ufeff", ""), "\r$", "")
+    names = F.transform(F.split(clean, ","), lambda n: F.regexp_replace(F.trim(n), '^"|"$', ""))
+    return files.select("file_id", names.alias("header"))
 
-    ``records`` holds a ``fields`` array per record (as parsed from landed
-    files). A column becomes ``bigint`` when every non-null value is a whole
-    number, ``double`` when every value is a decimal number, ``timestamp_ntz``
-    when every value is a 'YYYY-MM-DD HH:MM:SS' time, and stays ``string``
+
+def infer_column_types(records: DataFrame, names: list[str]) -> DataFrame:
+    """Type named fields of header-CSV records, inferring each column's type from its values.
+
+    ``records`` holds a ``row`` map from column name to text per record. A
+    column becomes ``bigint`` when every non-null value is a whole number,
+    ``double`` when every value is a decimal number, ``timestamp_ntz`` when
+    every value is a 'YYYY-MM-DD HH:MM:SS' time, and stays ``string``
     otherwise. The inference is one distributed aggregation over the values.
     """
-    width = len(header)
-    shaped = records.filter(F.size("fields") == width)
-    values = [F.get(F.col("fields"), i) for i in range(width)]
+    values = [F.col("row").getItem(name) for name in names]
     checks = []
     for i, v in enumerate(values):
         checks += [
@@ -125,9 +131,9 @@ def infer_column_types(records: DataFrame, header: list[str]) -> DataFrame:
             F.count(to_decimal_number(v)).alias(f"d{i}"),
             F.count(strict_timestamp_text(v)).alias(f"t{i}"),
         ]
-    stats = shaped.agg(*checks).first()
+    stats = records.agg(*checks).first()
     typed = []
-    for i, (name, v) in enumerate(zip(header, values)):
+    for i, (name, v) in enumerate(zip(names, values)):
         n = stats[f"n{i}"]
         if n and stats[f"w{i}"] == n:
             typed.append(to_whole_number(v).alias(name))
@@ -137,10 +143,24 @@ def infer_column_types(records: DataFrame, header: list[str]) -> DataFrame:
             typed.append(strict_timestamp_text(v).alias(name))
         else:
             typed.append(v.alias(name))
-    return shaped.select("file_name", "line_no", *typed)
+    return records.select("file_name", "line_no", *typed)
+
 
+def csv_scan_inferred(files: DataFrame, prefix: str) -> DataFrame:
+    """Read the landed files whose name starts with ``prefix`` by column name, types inferred.
 
-def csv_scan_inferred(files: DataFrame, prefix: str, header: list[str]) -> DataFrame:
-    """Read the landed files whose name starts with ``prefix`` by column name, types inferred."""
+    Each record's fields are bound to the names in its own file's header, so
+    files with columns in different orders line up. Records whose field count
+    differs from their header's are left out. Columns are the names of all
+    headers, in order of first appearance.
+    """
     chosen = files.filter(F.col("file_name").startswith(prefix))
-    return infer_column_types(landed_records(chosen), header)
+    headers = file_headers(chosen)
+    names: list[str] = []
+    for row in headers.select("header").distinct().collect():
+        names += [n for n in row["header"] if n not in names]
+    records = landed_records(chosen).join(headers, "file_id")
+    shaped = records.filter(F.size("fields") == F.size("header")).select(
+        "file_name", "line_no", F.map_from_arrays("header", "fields").alias("row")
+    )
+    return infer_column_types(shaped, names)

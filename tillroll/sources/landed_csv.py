@@ -34,8 +34,6 @@ SALES_FILE_PREFIX = "sales_raw_"
 # Columns of a product file and of a sales file, in file order.
 PRODUCT_FIELDS = ["id", "title", "price", "description", "category", "image", "rating"]
 SALES_FIELDS = ["sales_id", "product_id", "qty", "unit_price", "total_amt", "transaction_date", "cust_id"]
-# The header line of a sales file, in file order.
-SALES_HEADER = ["sales_id", "product_id", "qty", "unit_price", "total_amt", "sale_date", "cust_id"]
 
 # One field preceded by its comma: a quoted field, or an unquoted one that does
 # not start with a quote, or nothing.
