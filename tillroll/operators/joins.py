@@ -23,7 +23,9 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, key: str) ->
     """``left LEFT JOIN right USING (key)``, with null-key rows kept out of the shuffle.
 
     ``right`` must carry ``key`` and the columns to attach; rows of ``left``
-    with a null key get nulls for them.
+    with a null key get nulls for them. The null-key rows are a second scan
+    with an ``IS NULL`` filter that reaches Parquet, whose row-group null
+    counts let it skip every group without a null key.
     """
     attached = [c for c in right.columns if c != key]
     keyed = left.filter(F.col(key).isNotNull()).join(right.filter(F.col(key).isNotNull()), key, "left")

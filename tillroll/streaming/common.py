@@ -38,17 +38,23 @@ def upsert(store: Warehouse, layer: str, table: str, updates: DataFrame, keys: l
 
     Keys compare null-safely, so a null key is one group. Applying the same
     updates twice gives the same table, which makes a replayed batch harmless.
+    ``updates`` is read twice, so it is cached while the new version is
+    written; a micro-batch's stateful plan then runs once.
     """
-    if not store.exists(layer, table):
-        store.publish(layer, table, updates)
-        return
-    current = store.table(layer, table)
-    condition = None
-    for key in keys:
-        clause = current[key].eqNullSafe(updates[key])
-        condition = clause if condition is None else condition & clause
-    kept = current.join(updates, condition, "left_anti")
-    store.publish(layer, table, kept.unionByName(updates.select(*current.columns)))
+    updates = updates.persist()
+    try:
+        if not store.exists(layer, table):
+            store.publish(layer, table, updates)
+            return
+        current = store.table(layer, table)
+        condition = None
+        for key in keys:
+            clause = current[key].eqNullSafe(updates[key])
+            condition = clause if condition is None else condition & clause
+        kept = current.join(updates, condition, "left_anti")
+        store.publish(layer, table, kept.unionByName(updates.select(*current.columns)))
+    finally:
+        updates.unpersist()
 
 
 def run_available(query: StreamingQuery) -> None:
