@@ -5,6 +5,7 @@ it runs inside whole-stage code generation on the executors.
 """
 
 from tillroll.functions.draws import hash_draw, uniform_int
+from tillroll.functions.ids import customer_id, sequential_id
 from tillroll.functions.numbers import (
     exact_pct_change,
     money,
@@ -20,11 +21,15 @@ from tillroll.functions.times import (
     month_start,
     parse_timestamp_text,
     strict_timestamp_text,
+    timestamp_offset,
     timestamp_text,
 )
 from tillroll.functions.columns import upper_case_columns
 
 __all__ = [
+    "customer_id",
+    "sequential_id",
+    "timestamp_offset",
     "exact_pct_change",
     "hash_draw",
     "money",

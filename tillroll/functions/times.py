@@ -60,3 +60,9 @@ def month_label(ts: Column) -> Column:
         ts.isNotNull(),
         F.concat(F.element_at(names, F.month(ts)), F.lit(" "), F.lpad(F.year(ts).cast("string"), 4, "0")),
     )
+
+
+def timestamp_offset(ts: Column, days: Column | int = 0, hours: Column | int = 0) -> Column:
+    """``ts`` moved by whole days and hours (either may be negative), without zone."""
+    as_col = [F.lit(v) if isinstance(v, int) else v for v in (days, hours)]
+    return ts + F.make_dt_interval(as_col[0].cast("int"), as_col[1].cast("int"))

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.draws import hash_draw, uniform_int
 from tillroll.functions.numbers import money, round_cents
-from tillroll.functions.times import timestamp_text
+from tillroll.functions.ids import customer_id, sequential_id
+from tillroll.functions.times import timestamp_offset, timestamp_text
 
 # Number of hash buckets used to number the candidate products. It bounds the
 # size of the broadcast offsets table and does not change the result.
@@ -100,19 +101,17 @@ def generate_sales(
         uniform_int(1000, 9999, seed, "customer", r).alias("customer"),
     )
     start = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
-    sale_time = (
-        start
-        - F.make_dt_interval(F.col("days_back").cast("int"))
-        + F.make_dt_interval(F.col("days_forward").cast("int"), F.col("hours").cast("int"))
+    sale_time = timestamp_offset(
+        timestamp_offset(start, -F.col("days_back")), F.col("days_forward"), F.col("hours")
     )
     return sales.join(indexed, "idx").select(
-        (F.lit(first_id - 1).cast("bigint") + r).cast("string").alias("sales_id"),
+        sequential_id(r, first_id).alias("sales_id"),
         "product_id",
         "qty",
         F.col("price").alias("unit_price"),
         round_cents(F.col("qty").cast("decimal(20,0)") * money(F.col("price"))).alias("total_amt"),
         timestamp_text(sale_time).alias("sale_date"),
-        F.concat(F.lit("10"), F.col("customer").cast("string")).alias("cust_id"),
+        customer_id(F.col("customer")).alias("cust_id"),
     )
 
 
