@@ -15,7 +15,8 @@ from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import DIM_PRODUCTS, FACT_SALES, LANDED_FILES, QUERY_HISTORY, STG_PRODUCTS_RAW
 from tillroll.sources.http_fetch import fetch_with_retry
 
-# A product file with quoting, a multi-line field, every rating style and four bad records.
+# A product file made up for this test: quoting, a multi-line field, every rating style and four
+# deliberately broken records.
 PRODUCTS_CSV = (
     "id,title,price,description,category,image,rating\n"
     "1,\"Kite, large\",10.0,\"says \"\"hi\"\", twice\",kid's toys,i1,\"{'rate': 4.2, 'count': 7}\"\n"
@@ -86,6 +87,7 @@ def test_product_file_loads_eight_records_and_rejects_four(spark):
 
 
 def test_sales_file_rules_and_line_ends(spark):
+    # Made up for this test: CRLF line ends, a byte-order mark, an empty line and broken values.
     content = (
         "﻿sales_id,product_id,qty,unit_price,total_amt,sale_date,cust_id\r\n"
         "1,7,2,3.5,7.0,2024-02-29 10:00:00,101000\r\n"
