@@ -63,6 +63,50 @@ class Warehouse:
         store.create_layers()
         return store
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, prefix: str = "") -> "Warehouse":
+        """Open a store kept under ``root``, registering each table's newest version.
+
+        Versions are folders named by their UTC write time, so the newest one
+        holding Spark's ``_SUCCESS`` marker is the current version; a new
+        Spark application picks up where the last one left off. Views are
+        SQL text in the session catalog and are created again by their jobs.
+        """
+        store = cls(spark, root, prefix)
+        store.create_layers()
+        for layer in LAYERS:
+            for table in store._list_dirs(f"{store.root}/{layer}"):
+                version = store._newest_version(f"{store.root}/{layer}/{table}")
+                if version is not None:
+                    try:
+                        schema = spark.read.parquet(version).schema
+                    except Exception as exc:
+                        log.warning("skipping %s.%s: no readable version (%s)", layer, table, exc)
+                        continue
+                    name = store.name(layer, table)
+                    spark.sql(f"DROP TABLE IF EXISTS {name}")
+                    spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{version}'")
+        return store
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def _list_dirs(self, path: str) -> list[str]:
+        fs, jpath = self._fs(path)
+        if not fs.exists(jpath):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+    def _newest_version(self, path: str) -> str | None:
+        for name in reversed(self._list_dirs(path)):
+            if name.startswith("v-"):
+                fs, marker = self._fs(f"{path}/{name}/_SUCCESS")
+                if fs.exists(marker):
+                    return f"{path}/{name}"
+        return None
+
     # -- names -------------------------------------------------------------
 
     def database(self, layer: str) -> str:
