@@ -172,11 +172,9 @@ def fact_append(store: Warehouse) -> DataFrame:
     """Append every staged sale to the fact, date text cast, without de-duplication.
 
     A non-null date that is not a real 'YYYY-MM-DD HH:MM:SS' time fails the
-    job before anything is appended. Returns the fact table afterwards.
+    write, and a failed write commits nothing. Returns the fact table afterwards.
     """
-    staged = staged_sales_as_fact(store.table("staging", "stg_sales_raw"))
-    batch = _materialize(store, "fact-append", staged)
-    store.append("core", "fact_sales", batch)
+    store.append("core", "fact_sales", staged_sales_as_fact(store.table("staging", "stg_sales_raw")))
     return store.table("core", "fact_sales")
 
 
