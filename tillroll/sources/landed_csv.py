@@ -93,13 +93,13 @@ def landed_records(files: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all(prefixed, F.lit(_FIELD), 1)
     tiled = F.concat(F.lit(","), F.array_join(pieces, ",")) == prefixed
     empty_line = F.col("raw_text") == F.lit("")
-    return records.select(
-        *FILE_COLUMNS,
-        "line_no",
-        "raw_text",
+    parsed = F.struct(
         (empty_line | tiled).alias("well_formed"),
         F.when(empty_line, F.array().cast("array<string>")).otherwise(F.transform(pieces, _unquote)).alias("fields"),
     )
+    # The split is produced by a generator, once per record: later filters on
+    # the fields then read its output instead of repeating the regex.
+    return records.select(*FILE_COLUMNS, "line_no", "raw_text", F.inline(F.array(parsed)))
 
 
 def _shape_reason(n_fields: int) -> Column:
@@ -113,16 +113,58 @@ def _shape_reason(n_fields: int) -> Column:
     )
 
 
-def product_records(records: DataFrame) -> DataFrame:
-    """Product-file records with typed values and ``reason`` (null for a good record).
+def _fields(names: list[str]) -> dict[str, Column]:
+    return {name: F.get(F.col("fields"), i) for i, name in enumerate(names)}
+
+
+def product_reason() -> Column:
+    """Why a product record cannot load, or null for a good one.
 
     Good: exactly 7 fields, a whole-number or null id, a decimal or null
     price, and a rating that is null or a valid rating object.
     """
-    f = {name: F.get(F.col("fields"), i) for i, name in enumerate(PRODUCT_FIELDS)}
+    f = _fields(PRODUCT_FIELDS)
+    return (
+        _shape_reason(len(PRODUCT_FIELDS))
+        .when(f["id"].isNotNull() & to_whole_number(f["id"]).isNull(), F.lit("id is not a whole number"))
+        .when(f["price"].isNotNull() & to_decimal_number(f["price"]).isNull(), F.lit("price is not a decimal number"))
+        .when(~parse_rating(f["rating"]).getField("valid"), F.lit("rating is not a rating object"))
+    )
+
+
+def sales_reason(strict: bool = True) -> Column:
+    """Why a sales record cannot load, or null for a good one.
+
+    Every rule: exactly 7 fields, whole numbers (optional minus sign) or null
+    in product id and quantity, decimal numbers or null in the two amounts.
+    The load rule (``strict``) also needs a non-null sales id and a sale time
+    that is null or 'YYYY-MM-DD HH:MM:SS' naming a real time; a plain copy into
+    staging keeps both as unchecked text.
+    """
+    f = _fields(SALES_FIELDS)
+    reason = _shape_reason(len(SALES_FIELDS))
+    if strict:
+        reason = reason.when(f["sales_id"].isNull(), F.lit("missing sales_id"))
+    for name in ("product_id", "qty"):
+        reason = reason.when(f[name].isNotNull() & to_whole_number(f[name]).isNull(),
+                             F.lit(f"{name} is not a whole number"))
+    for name in ("unit_price", "total_amt"):
+        reason = reason.when(f[name].isNotNull() & to_decimal_number(f[name]).isNull(),
+                             F.lit(f"{name} is not a decimal number"))
+    if strict:
+        reason = reason.when(
+            f["transaction_date"].isNotNull() & strict_timestamp_text(f["transaction_date"]).isNull(),
+            F.lit("sale time is not a real 'YYYY-MM-DD HH:MM:SS' time"),
+        )
+    return reason
+
+
+def product_records(records: DataFrame) -> DataFrame:
+    """Product-file records with typed values and ``reason`` (null for a good record)."""
+    f = _fields(PRODUCT_FIELDS)
     rating = parse_rating(f["rating"])
-    typed = records.filter(F.col("file_name").startswith(PRODUCT_FILE_PREFIX)).select(
-        *FILE_COLUMNS, "line_no", "raw_text", "well_formed", "fields",
+    return records.filter(F.col("file_name").startswith(PRODUCT_FILE_PREFIX)).select(
+        *FILE_COLUMNS, "line_no", "raw_text",
         to_whole_number(f["id"]).alias("id"),
         f["title"].alias("title"),
         to_decimal_number(f["price"]).alias("price"),
@@ -132,29 +174,15 @@ def product_records(records: DataFrame) -> DataFrame:
         f["rating"].alias("rating"),
         rating.getField("rate").alias("rating_rate"),
         rating.getField("count").alias("rating_count"),
-        rating.getField("valid").alias("_rating_valid"),
+        product_reason().alias("reason"),
     )
-    reason = (
-        _shape_reason(len(PRODUCT_FIELDS))
-        .when(f["id"].isNotNull() & F.col("id").isNull(), F.lit("id is not a whole number"))
-        .when(f["price"].isNotNull() & F.col("price").isNull(), F.lit("price is not a decimal number"))
-        .when(~F.col("_rating_valid"), F.lit("rating is not a rating object"))
-    )
-    return typed.withColumn("reason", reason).drop("_rating_valid")
 
 
 def sales_records(records: DataFrame, strict: bool = True) -> DataFrame:
-    """Sales-file records with typed values and ``reason`` (null for a good record).
-
-    Every rule: exactly 7 fields, whole numbers (optional minus sign) or null
-    in product id and quantity, decimal numbers or null in the two amounts.
-    The load rule (``strict``) also needs a non-null sales id and a sale time
-    that is null or 'YYYY-MM-DD HH:MM:SS' naming a real time; a plain copy into
-    staging keeps both as unchecked text.
-    """
-    f = {name: F.get(F.col("fields"), i) for i, name in enumerate(SALES_FIELDS)}
-    typed = records.filter(F.col("file_name").startswith(SALES_FILE_PREFIX)).select(
-        *FILE_COLUMNS, "line_no", "raw_text", "well_formed", "fields",
+    """Sales-file records with typed values and ``reason`` (null for a good record)."""
+    f = _fields(SALES_FIELDS)
+    return records.filter(F.col("file_name").startswith(SALES_FILE_PREFIX)).select(
+        *FILE_COLUMNS, "line_no", "raw_text",
         f["sales_id"].alias("sales_id"),
         to_whole_number(f["product_id"]).alias("product_id"),
         to_whole_number(f["qty"]).alias("qty"),
@@ -163,38 +191,31 @@ def sales_records(records: DataFrame, strict: bool = True) -> DataFrame:
         f["transaction_date"].alias("transaction_date"),
         strict_timestamp_text(f["transaction_date"]).alias("transaction_ts"),
         f["cust_id"].alias("cust_id"),
+        sales_reason(strict).alias("reason"),
     )
-    reason = _shape_reason(len(SALES_FIELDS))
-    if strict:
-        reason = reason.when(f["sales_id"].isNull(), F.lit("missing sales_id"))
-    reason = (
-        reason.when(f["product_id"].isNotNull() & F.col("product_id").isNull(), F.lit("product_id is not a whole number"))
-        .when(f["qty"].isNotNull() & F.col("qty").isNull(), F.lit("qty is not a whole number"))
-        .when(f["unit_price"].isNotNull() & F.col("unit_price").isNull(), F.lit("unit_price is not a decimal number"))
-        .when(f["total_amt"].isNotNull() & F.col("total_amt").isNull(), F.lit("total_amt is not a decimal number"))
+
+
+def record_reasons(records: DataFrame) -> DataFrame:
+    """Every product- or sales-file record with its load rule's ``reason`` (null if good).
+
+    One pass over the parsed records, each judged by its own file's rule.
+    """
+    is_product = F.col("file_name").startswith(PRODUCT_FILE_PREFIX)
+    is_sales = F.col("file_name").startswith(SALES_FILE_PREFIX)
+    return records.filter(is_product | is_sales).select(
+        "file_name", "line_no", "raw_text",
+        F.when(is_product, product_reason()).otherwise(sales_reason()).alias("reason"),
     )
-    if strict:
-        reason = reason.when(
-            f["transaction_date"].isNotNull() & F.col("transaction_ts").isNull(),
-            F.lit("sale time is not a real 'YYYY-MM-DD HH:MM:SS' time"),
-        )
-    return typed.withColumn("reason", reason)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Every record of a product or sales file that cannot load, with its reason."""
-    products = product_records(records).filter(F.col("reason").isNotNull())
-    sales = sales_records(records).filter(F.col("reason").isNotNull())
-    columns = ["file_name", "line_no", "raw_text", "reason"]
-    return products.select(*columns).unionByName(sales.select(*columns))
+    return record_reasons(records).filter(F.col("reason").isNotNull())
 
 
 def reconciliation(records: DataFrame, files: DataFrame) -> DataFrame:
     """Per product or sales file: records after the header, loaded and rejected."""
-    checked = product_records(records).select("file_name", "reason").unionByName(
-        sales_records(records).select("file_name", "reason")
-    )
-    counts = checked.groupBy("file_name").agg(
+    counts = record_reasons(records).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
         F.count("reason").alias("rejected"),
