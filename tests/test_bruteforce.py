@@ -265,3 +265,21 @@ def test_copy_into_sales_keeps_id_and_time_unchecked(spark, scale):
         for line_no, _, f in py_records(content) if py_sales_good(f, strict=False)
     ]
     assert_same_rows(spark_rows(jobs.copy_into_sales(spark, folder, name)), expected)
+
+
+def _empty_as_null(rows):
+    return [tuple(None if v == "" else v for v in row) for row in rows]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_csv_sink_round_trip(spark, scale):
+    folder = data_dir(scale)
+    expected = _empty_as_null(spark_rows(read_table(spark, folder, "stg_products_raw")))
+    assert_same_rows(spark_rows(jobs.csv_sink(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stage_gzip_round_trip(spark, scale):
+    folder = data_dir(scale)
+    expected = _empty_as_null(spark_rows(read_table(spark, folder, "stg_sales_raw")))
+    assert_same_rows(spark_rows(jobs.stage_gzip(spark, folder)), expected)

@@ -302,3 +302,22 @@ def test_inferred_scan_binds_columns_by_header_name(spark):
     assert dict(rows.dtypes)["sales_id"] == "bigint" and dict(rows.dtypes)["note"] == "string"
     got = {(r["sales_id"], r["qty"], r["note"]) for r in rows.collect()}
     assert got == {(1, 2, "x"), (2, 3, "y"), (3, 5, "z, w")}
+
+
+def test_csv_sink_replaces_and_keeps_on_empty_input(spark):
+    from tillroll.sources.csv_files import csv_sink, read_csv_folder, stage_gzip
+
+    store = Warehouse.for_run(spark, "test-csv-sink")
+    schema = "id bigint, note string"
+    first = spark.createDataFrame([(1, "a, b"), (2, ' "q" ')], schema)
+    second = spark.createDataFrame([(3, "line\nbreak")], schema)
+    target = f"{store.root}/export/notes"
+    assert_same_rows(spark_rows(csv_sink(first, target)), [(1, "a, b"), (2, ' "q" ')])
+    assert_same_rows(spark_rows(csv_sink(second, target)), [(3, "line\nbreak")])
+    assert_same_rows(spark_rows(csv_sink(spark.createDataFrame([], schema), target)), [(3, "line\nbreak")])
+    stage = f"{store.root}/stage"
+    stage_gzip(first, stage, "a")
+    stage_gzip(second, stage, "b")
+    assert_same_rows(spark_rows(read_csv_folder(spark, f"{stage}/a", first.schema)), spark_rows(first))
+    files = spark.read.format("binaryFile").load(f"{stage}/a/*/part-*").select("path").collect()
+    assert files and all(r["path"].endswith(".csv.gz") for r in files)
