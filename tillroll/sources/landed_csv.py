@@ -5,13 +5,17 @@ executors with built-in functions only:
 
 1. Each file's text is split into physical lines (LF; a CR before it belongs to
    the line end), numbered from 1.
-2. A record ends on the first line where the running count of double quotes
-   in the file is even; a line break inside a quoted field leaves the count
-   odd, so such a record spans several lines. This is one window per file,
-   and a file holds at most a few thousand records.
+2. A record ends on the first line that does not end inside a quoted field.
+   For every line two regular expressions give the state after it when it
+   starts outside a quoted field and when it starts inside one; a line then
+   keeps the state, flips it, or sets it whatever came before. One window per
+   file composes these: the state after a line is the value of the last line
+   that set it, flipped once per flipping line since. A file arrives as one
+   table cell, so one task holds it anyway.
 3. Fields are cut with one regular expression per record: a quoted field
-   (doubled quotes inside) or an unquoted one, each after a comma. If the
-   pieces do not tile the record exactly, the quoting is malformed.
+   (doubled quotes inside, any text after the closing quote kept) or an
+   unquoted one, in which quotes are ordinary characters. If the pieces do not
+   tile the record exactly (a quote that never closes), it is malformed.
 
 CSV rules: comma separators; optional double-quote enclosure, inside which a
 doubled quote is one quote and commas and line breaks are literal; the first
@@ -35,9 +39,19 @@ SALES_FILE_PREFIX = "sales_raw_"
 PRODUCT_FIELDS = ["id", "title", "price", "description", "category", "image", "rating"]
 SALES_FIELDS = ["sales_id", "product_id", "qty", "unit_price", "total_amt", "transaction_date", "cust_id"]
 
-# One field preceded by its comma: a quoted field, or an unquoted one that does
-# not start with a quote, or nothing.
-_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,"][^,]*|)'
+# Quoted-field content: anything but a quote, and doubled quotes.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+# One complete field: quoted (text after the closing quote kept), unquoted
+# (not starting with a quote; quotes inside are ordinary), or empty.
+_DONE_FIELD = rf'(?:"{_QUOTED}"[^,]*+|[^,"][^,]*+|)'
+# A line ends inside a quoted field when started at a field start ...
+_ENDS_INSIDE_FROM_FIELD_START = rf'^(?:{_DONE_FIELD},)*+"{_QUOTED}$'
+# ... and when started inside a quoted field.
+_ENDS_INSIDE_FROM_INSIDE = rf'^{_QUOTED}(?:$|"[^,]*+,(?:{_DONE_FIELD},)*+"{_QUOTED}$)'
+# One field preceded by its comma, for cutting a record.
+_FIELD = rf',("{_QUOTED}"[^,]*+|[^,"][^,]*+|)'
+# A quoted field's content and the text after its closing quote.
+_QUOTED_PARTS = rf'(?s)^"({_QUOTED})"(.*)$'
 
 FILE_COLUMNS = ["file_id", "file_name", "landed_at"]
 
@@ -54,8 +68,9 @@ def landed_lines(files: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    content = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
+    value = F.when(field.startswith('"'), F.concat(content, F.regexp_extract(field, _QUOTED_PARTS, 2)))
+    value = value.otherwise(field)
     return F.when(value != F.lit(""), value)
 
 
@@ -67,12 +82,24 @@ def landed_records(files: DataFrame) -> DataFrame:
     record without its final line end), ``well_formed`` and ``fields`` (the
     field values, empty as null; empty for an empty line).
     """
-    lines = landed_lines(files).withColumn(
-        "_quotes", F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
+    lines = landed_lines(files).select(
+        *FILE_COLUMNS, "line_no", "text",
+        F.col("text").rlike(_ENDS_INSIDE_FROM_FIELD_START).alias("_in_from_out"),
+        F.col("text").rlike(_ENDS_INSIDE_FROM_INSIDE).alias("_in_from_in"),
     )
     in_file = Window.partitionBy("file_id").orderBy("line_no")
-    ends_record = (F.sum("_quotes").over(in_file.rowsBetween(Window.unboundedPreceding, 0)) % 2) == 0
-    lines = lines.withColumn("_ends", ends_record.cast("int"))
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    flips = F.col("_in_from_out") & ~F.col("_in_from_in")
+    sets = F.col("_in_from_out") == F.col("_in_from_in")
+    lines = lines.withColumn("_flips", F.sum(flips.cast("int")).over(so_far))
+    lines = lines.withColumn(
+        "_anchor", F.last(F.when(sets, F.struct(F.col("_flips").alias("n"), F.col("_in_from_out").alias("v"))), True)
+        .over(so_far),
+    )
+    inside = F.coalesce(F.col("_anchor").getField("v"), F.lit(False)) != (
+        ((F.col("_flips") - F.coalesce(F.col("_anchor").getField("n"), F.lit(0))) % 2) == 1
+    )
+    lines = lines.withColumn("_ends", (~inside).cast("int"))
     lines = lines.withColumn(
         "_record", F.coalesce(F.sum("_ends").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
