@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from conftest import assert_same_rows, data_dir, spark_rows
 from tillroll.operators.merge import audit_timestamps, merge_products
 from tillroll.plans import loads, reports
 from tillroll.plans.warehouse import Warehouse
@@ -321,3 +321,22 @@ def test_csv_sink_replaces_and_keeps_on_empty_input(spark):
     assert_same_rows(spark_rows(read_csv_folder(spark, f"{stage}/a", first.schema)), spark_rows(first))
     files = spark.read.format("binaryFile").load(f"{stage}/a/*/part-*").select("path").collect()
     assert files and all(r["path"].endswith(".csv.gz") for r in files)
+
+
+def test_sales_load_rerun_appends_nothing(spark):
+    from tillroll.sources.tables import read_table
+
+    folder = data_dir("sf0.001")
+    store = Warehouse.for_run(spark, "test-sales-rerun")
+    store.adopt("core", "fact_sales", f"{folder}/fact_sales.parquet", FACT_SALES)
+    files = read_table(spark, folder, "landed_files")
+    first = loads.load_sales_files(store, files).count()
+    after_first = store.table("core", "fact_sales").count()
+    assert first > 0
+    assert loads.load_sales_files(store, files).count() == 0
+    assert store.table("core", "fact_sales").count() == after_first
+    quarantined = store.table("staging", loads.QUARANTINE_TABLE).count()
+    staged = store.table("staging", "stg_sales_raw").count()
+    records = sum(r["records"] for r in loads.landed_csv.reconciliation(
+        loads.landed_csv.landed_records(files), files).collect() if r["file_name"].startswith("sales_raw_"))
+    assert staged + quarantined == records

@@ -54,9 +54,15 @@ def _ensure_table(store: Warehouse, layer: str, table: str, schema) -> None:
 
 
 def quarantine(store: Warehouse, rejected: DataFrame) -> None:
-    """Append rejected records (file, line, raw text, reason) to the quarantine table."""
+    """Add rejected records (file, line, raw text, reason) to the quarantine table.
+
+    Records already held (same file and line) are skipped, so loading the
+    same files again, or replaying a stream batch, quarantines nothing twice.
+    """
     _ensure_table(store, "staging", QUARANTINE_TABLE, QUARANTINE)
-    store.append("staging", QUARANTINE_TABLE, rejected.select(*QUARANTINE.fieldNames()))
+    held = store.table("staging", QUARANTINE_TABLE).select("file_name", "line_no")
+    new = rejected.select(*QUARANTINE.fieldNames()).join(held, ["file_name", "line_no"], "left_anti")
+    store.append("staging", QUARANTINE_TABLE, _materialize(store, "quarantine", new))
 
 
 def _files_named(files: DataFrame, file_name: str) -> DataFrame | None:

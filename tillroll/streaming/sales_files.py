@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import FACT_COLUMNS
-from tillroll.plans.loads import QUARANTINE_TABLE, earliest_per_sales_id
+from tillroll.plans.loads import earliest_per_sales_id, quarantine
 from tillroll.plans.warehouse import Warehouse
-from tillroll.schemas import FACT_SALES, QUARANTINE
+from tillroll.schemas import FACT_SALES
 from tillroll.sources import landed_csv
 from tillroll.streaming.common import run_available
 
@@ -37,10 +37,7 @@ def load_batch(store: Warehouse, files: DataFrame) -> None:
     landed_csv.sales_records(landed_csv.landed_records(sales_files)).write.parquet(path)
     checked = spark.read.parquet(path)
 
-    _ensure(store, "staging", QUARANTINE_TABLE, QUARANTINE)
-    bad = checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())
-    seen = store.table("staging", QUARANTINE_TABLE).select("file_name", "line_no")
-    store.append("staging", QUARANTINE_TABLE, bad.join(seen, ["file_name", "line_no"], "left_anti"))
+    quarantine(store, checked.filter(F.col("reason").isNotNull()))
 
     _ensure(store, "staging", APPENDED_TABLE, FACT_SALES)
     held = store.table("core", "fact_sales").select("sales_id").filter(F.col("sales_id").isNotNull()).distinct()
