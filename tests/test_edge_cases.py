@@ -340,3 +340,27 @@ def test_sales_load_rerun_appends_nothing(spark):
     records = sum(r["records"] for r in loads.landed_csv.reconciliation(
         loads.landed_csv.landed_records(files), files).collect() if r["file_name"].startswith("sales_raw_"))
     assert staged + quarantined == records
+
+
+def test_query_falls_back_to_the_snapshot_with_the_same_filter(spark):
+    from tillroll.functions.columns import upper_case_columns
+    from tillroll.sources.csv_files import write_csv_folder
+    from tillroll.sources.fallback import query_with_fallback
+
+    store = Warehouse.for_run(spark, "test-fallback")
+    top = reports.top_products_by_category(_fact(spark), _dim(spark))
+    snapshot = f"{store.root}/snapshots/top"
+    write_csv_folder(upper_case_columns(top), snapshot)
+
+    def only_toys(df):
+        return reports.filter_bound_param(df, "kid's toys")
+
+    def broken():
+        return spark.read.parquet(f"{store.root}/no-such-table")
+
+    live = query_with_fallback(spark, lambda: top, snapshot, top.schema, only_toys)
+    offline = query_with_fallback(spark, broken, snapshot, top.schema, only_toys)
+    assert_same_rows(spark_rows(offline), spark_rows(live))
+    assert len(spark_rows(live)) == 4
+    empty = query_with_fallback(spark, None, f"{store.root}/snapshots/none", top.schema, only_toys)
+    assert empty.count() == 0 and empty.columns == top.columns

@@ -46,6 +46,8 @@ CASES = {
     "dedupe_rows": (lambda s, f: jobs._tables(s, f).fact_sales.distinct(), R.DEDUPE_FACT_SALES_SQL),
     "price_drift_by_product": (jobs.price_drift_by_product, Q.PRICE_DRIFT_BY_PRODUCT_SQL),
     "duplicate_sales_audit": (jobs.duplicate_sales_audit, Q.DUPLICATE_SALES_AUDIT_SQL),
+    "cast_timestamp_ntz": (jobs.cast_timestamp_ntz, R.CAST_TIMESTAMP_NTZ_SQL),
+    "query_with_fallback": (jobs.query_with_fallback, R.filter_bound_param_sql(jobs.DEFAULT_CATEGORY)),
 }
 
 ORDERED = {"growth_series", "query_audit"}
