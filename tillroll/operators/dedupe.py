@@ -32,15 +32,44 @@ def staged_sales_as_fact(staged: DataFrame) -> DataFrame:
     )
 
 
-def new_sales_for_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
-    """Staged sales whose non-null ``sales_id`` the fact does not hold yet.
+# The most keys a load probes a large table with through a broadcast hash
+# table (a few tens of megabytes); a larger batch is joined with a shuffle.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def keys_held(table: DataFrame, candidates: DataFrame, key: str, candidate_count: int | None) -> DataFrame:
+    """The distinct ``key`` values of ``candidates`` that ``table`` already holds.
+
+    The large table is probed with the candidates' keys in a semi-join. When
+    the caller knows the candidates number at most ``BROADCAST_KEY_LIMIT``,
+    their keys are broadcast and the table streams through without a
+    shuffle; otherwise both sides are shuffled by key.
+    """
+    probe = candidates.select(key).filter(F.col(key).isNotNull()).distinct()
+    if candidate_count is not None and candidate_count <= BROADCAST_KEY_LIMIT:
+        probe = F.broadcast(probe)
+    return table.select(key).join(probe, key, "left_semi").distinct()
+
+
+def not_yet_held(candidates: DataFrame, table: DataFrame, key: str, candidate_count: int | None = None) -> DataFrame:
+    """Rows of ``candidates`` whose ``key`` ``table`` does not hold yet."""
+    return candidates.join(keys_held(table, candidates, key, candidate_count), key, "left_anti")
+
+
+def unique_staged_sales(staged: DataFrame) -> DataFrame:
+    """Staged sales in fact shape, one row per non-null sales id.
 
     Exact repeated staged rows count once; staged rows that share a sales id
-    but differ fail the job, so nothing is appended. Rows with a null sales id
-    are never appended.
+    but differ fail the job. Rows with a null sales id are left out.
     """
     converted = staged_sales_as_fact(staged.filter(F.col("sales_id").isNotNull()))
     attrs = [c for c in FACT_COLUMNS if c != "sales_id"]
-    unique = checked_unique_key(converted, "sales_id", attrs, "sales staging")
-    held = fact.select("sales_id").filter(F.col("sales_id").isNotNull()).distinct()
-    return unique.join(held, "sales_id", "left_anti").select(*FACT_COLUMNS)
+    return checked_unique_key(converted, "sales_id", attrs, "sales staging").select(*FACT_COLUMNS)
+
+
+def new_sales_for_fact(staged: DataFrame, fact: DataFrame, staged_count: int | None = None) -> DataFrame:
+    """Staged sales whose non-null ``sales_id`` the fact does not hold yet.
+
+    See ``unique_staged_sales`` for the rules on repeated staged rows.
+    """
+    return not_yet_held(unique_staged_sales(staged), fact, "sales_id", staged_count).select(*FACT_COLUMNS)

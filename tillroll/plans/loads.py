@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.dedupe import distinct_rows, new_sales_for_fact, staged_sales_as_fact
+from tillroll.operators.dedupe import distinct_rows, not_yet_held, staged_sales_as_fact, unique_staged_sales
 from tillroll.operators.joins import FACT_COLUMNS
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import QUARANTINE, STG_PRODUCTS_RAW, STG_SALES_RAW
@@ -157,9 +157,8 @@ def load_sales_files(store: Warehouse, files: DataFrame) -> DataFrame:
     good = checked.filter(F.col("reason").isNull())
     store.publish("staging", "stg_sales_raw", good.select(*STG_SALES_RAW.fieldNames()))
     quarantine(store, checked.filter(F.col("reason").isNotNull()))
-    fact = store.table("core", "fact_sales")
-    held = fact.select("sales_id").filter(F.col("sales_id").isNotNull()).distinct()
-    new = earliest_per_sales_id(good).join(held, "sales_id", "left_anti").select(*FACT_COLUMNS)
+    candidates = _materialize(store, "sales-candidates", earliest_per_sales_id(good).select(*FACT_COLUMNS))
+    new = not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id", candidates.count())
     appended = _materialize(store, "sales-to-append", new)
     store.append("core", "fact_sales", appended)
     return appended
@@ -189,7 +188,8 @@ def fact_append_idempotent(store: Warehouse) -> DataFrame:
 
     A rerun right after appends nothing.
     """
-    new = new_sales_for_fact(store.table("staging", "stg_sales_raw"), store.table("core", "fact_sales"))
+    unique = _materialize(store, "staged-unique", unique_staged_sales(store.table("staging", "stg_sales_raw")))
+    new = not_yet_held(unique, store.table("core", "fact_sales"), "sales_id", unique.count())
     batch = _materialize(store, "fact-append", new)
     store.append("core", "fact_sales", batch)
     return batch

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import FACT_COLUMNS
+from tillroll.operators.dedupe import not_yet_held
 from tillroll.plans.loads import earliest_per_sales_id, quarantine
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import FACT_SALES
@@ -40,10 +41,12 @@ def load_batch(store: Warehouse, files: DataFrame) -> None:
     quarantine(store, checked.filter(F.col("reason").isNotNull()))
 
     _ensure(store, "staging", APPENDED_TABLE, FACT_SALES)
-    held = store.table("core", "fact_sales").select("sales_id").filter(F.col("sales_id").isNotNull()).distinct()
     good = checked.filter(F.col("reason").isNull())
+    candidates_path = store.scratch_dir("stream-sales-candidates")
+    earliest_per_sales_id(good).select(*FACT_COLUMNS).write.parquet(candidates_path)
+    candidates = spark.read.parquet(candidates_path)
     new_path = store.scratch_dir("stream-sales-new")
-    earliest_per_sales_id(good).join(held, "sales_id", "left_anti").select(*FACT_COLUMNS).write.parquet(new_path)
+    not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id", candidates.count()).write.parquet(new_path)
     new = spark.read.parquet(new_path)
     store.append("core", "fact_sales", new)
     store.append("staging", APPENDED_TABLE, new)
