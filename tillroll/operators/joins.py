@@ -91,7 +91,8 @@ def merge_match_join(source: DataFrame, target: DataFrame, target_columns: Seque
     matched = keyed_src.join(keyed_tgt, "product_id", "inner").select(
         "product_id", F.lit("matched").alias("branch"), "source_title", "target_title", *extra
     )
-    source_only = keyed_src.join(keyed_tgt.select("product_id").distinct(), "product_id", "left_anti").select(
+    held = keyed_tgt.select("product_id").join(keyed_src.select("product_id"), "product_id", "left_semi").distinct()
+    source_only = keyed_src.join(held, "product_id", "left_anti").select(
         "product_id",
         F.lit("insert").alias("branch"),
         "source_title",

@@ -78,7 +78,8 @@ def merge_products(staged: DataFrame, dim: DataFrame, run_time: _dt.datetime | s
     target = dim.select(*DIM_COLUMNS)
     keyed_target = target.filter(F.col("product_id").isNotNull())
     # A left join keeps every target row and lets adaptive execution split a
-    # hot target key; new keys come from an anti-join against the target's keys.
+    # hot target key. New keys are found by probing the target with the
+    # staged keys, the small side, so the dimension is not shuffled for it.
     joined = keyed_target.join(keyed_source, "product_id", "left")
 
     def pick(c: str) -> Column:
@@ -89,8 +90,10 @@ def merge_products(staged: DataFrame, dim: DataFrame, run_time: _dt.datetime | s
         return F.col(c)
 
     updated = joined.select(*[pick(c) for c in DIM_COLUMNS])
-    target_keys = keyed_target.select("product_id").distinct()
-    inserted = keyed_source.join(target_keys, "product_id", "left_anti").select(
+    held = keyed_target.select("product_id").join(
+        keyed_source.select("product_id"), "product_id", "left_semi"
+    ).distinct()
+    inserted = keyed_source.join(held, "product_id", "left_anti").select(
         "product_id",
         *[F.col(f"_s_{c}").alias(c) for c in attrs],
         now.alias("created_at"),
