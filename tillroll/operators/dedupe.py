@@ -37,23 +37,29 @@ def staged_sales_as_fact(staged: DataFrame) -> DataFrame:
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def keys_held(table: DataFrame, candidates: DataFrame, key: str, candidate_count: int | None) -> DataFrame:
+def keys_held(
+    table: DataFrame, candidates: DataFrame, key: str | list[str], candidate_count: int | None
+) -> DataFrame:
     """The distinct ``key`` values of ``candidates`` that ``table`` already holds.
 
     The large table is probed with the candidates' keys in a semi-join. When
     the caller knows the candidates number at most ``BROADCAST_KEY_LIMIT``,
     their keys are broadcast and the table streams through without a
-    shuffle; otherwise both sides are shuffled by key.
+    shuffle; otherwise Catalyst picks the join by its own size estimate.
     """
-    probe = candidates.select(key).filter(F.col(key).isNotNull()).distinct()
+    keys = [key] if isinstance(key, str) else list(key)
+    probe = candidates.select(*keys).dropna().distinct()
     if candidate_count is not None and candidate_count <= BROADCAST_KEY_LIMIT:
         probe = F.broadcast(probe)
-    return table.select(key).join(probe, key, "left_semi").distinct()
+    return table.select(*keys).join(probe, keys, "left_semi").distinct()
 
 
-def not_yet_held(candidates: DataFrame, table: DataFrame, key: str, candidate_count: int | None = None) -> DataFrame:
+def not_yet_held(
+    candidates: DataFrame, table: DataFrame, key: str | list[str], candidate_count: int | None = None
+) -> DataFrame:
     """Rows of ``candidates`` whose ``key`` ``table`` does not hold yet."""
-    return candidates.join(keys_held(table, candidates, key, candidate_count), key, "left_anti")
+    keys = [key] if isinstance(key, str) else list(key)
+    return candidates.join(keys_held(table, candidates, keys, candidate_count), keys, "left_anti")
 
 
 def unique_staged_sales(staged: DataFrame) -> DataFrame:

@@ -60,8 +60,8 @@ def quarantine(store: Warehouse, rejected: DataFrame) -> None:
     same files again, or replaying a stream batch, quarantines nothing twice.
     """
     _ensure_table(store, "staging", QUARANTINE_TABLE, QUARANTINE)
-    held = store.table("staging", QUARANTINE_TABLE).select("file_name", "line_no")
-    new = rejected.select(*QUARANTINE.fieldNames()).join(held, ["file_name", "line_no"], "left_anti")
+    batch = _materialize(store, "rejected-batch", rejected.select(*QUARANTINE.fieldNames()))
+    new = not_yet_held(batch, store.table("staging", QUARANTINE_TABLE), ["file_name", "line_no"], batch.count())
     store.append("staging", QUARANTINE_TABLE, _materialize(store, "quarantine", new))
 
 
