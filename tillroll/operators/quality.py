@@ -51,14 +51,17 @@ def duplicate_sales_audit(fact: DataFrame) -> DataFrame:
     """Sales ids held by more than one fact row: rows in all, and how many differ.
 
     ``distinct_rows`` above 1 means the copies disagree (not a plain rerun).
-    Copies are counted map-side first, so a row repeated many times costs one
-    row per task in the shuffle. A null sales id is a group of its own.
+    Rows are first counted per sales id, one column with a map-side partial
+    count; whole rows are compared only for the ids that repeat, so the full
+    rows of the (usually few) repeated ids are all that is shuffled. A null
+    sales id is a group of its own.
     """
-    copies = fact.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return (
-        copies.groupBy("sales_id")
-        .agg(F.sum("copies").alias("fact_rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .filter(F.col("fact_rows") > 1)
+    repeated = fact.groupBy("sales_id").agg(F.count(F.lit(1)).alias("fact_rows")).filter(F.col("fact_rows") > 1)
+    same_id = fact["sales_id"].eqNullSafe(repeated["sales_id"])
+    copies = fact.join(repeated, same_id, "left_semi").select(*FACT_COLUMNS).distinct()
+    versions = copies.groupBy("sales_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return repeated.join(versions, repeated["sales_id"].eqNullSafe(versions["sales_id"]), "inner").select(
+        repeated["sales_id"], "fact_rows", "distinct_rows"
     )
 
 
