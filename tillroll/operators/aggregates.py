@@ -6,7 +6,9 @@ map-side, so a product with a large share of all sales is combined inside each
 task before anything is shuffled, and the join then sees one row per product
 instead of one per sale. Because every joined pair counts, a product's partial
 sums are simply added once per matching dimension row, which gives the same
-totals as joining first.
+totals as joining first. Distinct customer counts are the exception: there the
+join comes first, because (category, customer) pairs are far fewer than
+(product, customer) pairs.
 """
 
 from __future__ import annotations
@@ -88,28 +90,36 @@ def distinct_categories(dim: DataFrame) -> DataFrame:
     return dim.select("category").distinct()
 
 
+def _customers_with_category(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """(category, customer) of every joined sale; only the two key columns are read.
+
+    Distinct counts are not reduced by product first: (product, customer)
+    pairs are nearly as many as sales, while (category, customer) pairs are
+    few, so the join comes first (the dimension is broadcast when small) and
+    each task reduces its rows to distinct (category, customer) pairs before
+    the shuffle.
+    """
+    return fact.select("product_id", "cust_id").join(_products(dim, "category"), "product_id", "inner")
+
+
 def distinct_customers_by_category(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Exact count of distinct non-null customers per category of the inner join.
 
-    The fact is reduced to distinct (product, customer) pairs before the join;
-    a category whose joined sales all lack a customer still gets a row with 0.
+    A category whose joined sales all lack a customer still gets a row with 0.
     """
-    pairs = fact.select("product_id", "cust_id").filter(F.col("product_id").isNotNull()).distinct()
-    joined = pairs.join(_products(dim, "category"), "product_id", "inner")
-    return joined.groupBy("category").agg(F.countDistinct("cust_id").alias("customers"))
+    return _customers_with_category(fact, dim).groupBy("category").agg(
+        F.countDistinct("cust_id").alias("customers")
+    )
 
 
 def approx_distinct_customers_by_category(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Estimated distinct customers per category from mergeable HLL sketches.
 
-    One sketch per product is built map-side, so the join moves one small
-    sketch per product rather than the sales; sketches of a category's
-    products are then unioned and estimated.
+    Each task builds one small sketch per category; sketches merge in the
+    final aggregation, so the shuffle carries sketches, not customers.
     """
-    sketches = fact.groupBy("product_id").agg(F.hll_sketch_agg("cust_id", HLL_LG_K).alias("sketch"))
-    joined = sketches.join(_products(dim, "category"), "product_id", "inner")
-    return joined.groupBy("category").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("customers_est")
+    return _customers_with_category(fact, dim).groupBy("category").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("cust_id", HLL_LG_K)).cast("double").alias("customers_est")
     )
 
 
