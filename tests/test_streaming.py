@@ -74,3 +74,20 @@ def test_sales_files_stream_equals_batch_load(spark):
     batch_store.publish("core", "fact_sales", read_table(spark, folder, "fact_sales"))
     expected = loads.load_sales_files(batch_store, read_table(spark, folder, "landed_files"))
     assert_same_rows(spark_rows(streamed), spark_rows(expected))
+
+
+def test_a_replayed_sales_batch_changes_nothing(spark):
+    from tillroll.plans.loads import QUARANTINE_TABLE
+    from tillroll.streaming.sales_files import APPENDED_TABLE, load_batch
+
+    folder = data_dir("sf0.01")
+    store = Warehouse.for_run(spark, "test-stream-replay")
+    store.publish("core", "fact_sales", read_table(spark, folder, "fact_sales"))
+    batch = read_table(spark, folder, "landed_files")
+    load_batch(store, batch)
+    counts = [store.table(layer, t).count() for layer, t in
+              (("core", "fact_sales"), ("staging", QUARANTINE_TABLE), ("staging", APPENDED_TABLE))]
+    load_batch(store, batch)
+    again = [store.table(layer, t).count() for layer, t in
+             (("core", "fact_sales"), ("staging", QUARANTINE_TABLE), ("staging", APPENDED_TABLE))]
+    assert counts == again and counts[2] > 0
