@@ -47,6 +47,7 @@ CASES = {
     "price_drift_by_product": (jobs.price_drift_by_product, Q.PRICE_DRIFT_BY_PRODUCT_SQL),
     "duplicate_sales_audit": (jobs.duplicate_sales_audit, Q.DUPLICATE_SALES_AUDIT_SQL),
     "cast_timestamp_ntz": (jobs.cast_timestamp_ntz, R.CAST_TIMESTAMP_NTZ_SQL),
+    "repeat_customers_by_month": (jobs.repeat_customers_by_month, Q.REPEAT_CUSTOMERS_BY_MONTH_SQL),
     "query_with_fallback": (jobs.query_with_fallback, R.filter_bound_param_sql(jobs.DEFAULT_CATEGORY)),
 }
 

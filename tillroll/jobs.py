@@ -517,3 +517,8 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected landed records per file and reason."""
     files = _tables(spark, folder).landed_files
     return quality.quarantine_summary(landed_csv.rejected_records(landed_csv.landed_records(files)))
+
+
+def repeat_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: customers, and how many bought again the following month."""
+    return quality.repeat_customers_by_month(_tables(spark, folder).fact_sales)

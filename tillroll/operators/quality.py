@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import exact_pct_change
+from tillroll.functions.times import month_start
 from tillroll.operators.joins import FACT_COLUMNS
 
 
@@ -78,3 +80,42 @@ FROM copies GROUP BY sales_id HAVING SUM(copies) > 1
 def quarantine_summary(rejected: DataFrame) -> DataFrame:
     """Rejected landed records per file and reason."""
     return rejected.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+def repeat_customers_by_month(fact: DataFrame) -> DataFrame:
+    """Per calendar month: customers who bought, and how many bought again the next month.
+
+    ``return_pct`` is the returning share in percent, two places, half away
+    from zero, computed exactly. Sales without a customer or a sale time are
+    left out. Sales are first reduced to distinct (customer, month) pairs, so a
+    customer with many sales is one row per month before the self-join.
+    """
+    pairs = (
+        fact.select("cust_id", month_start(F.col("transaction_date")).alias("sales_month"))
+        .filter(F.col("cust_id").isNotNull() & F.col("sales_month").isNotNull())
+        .distinct()
+    )
+    came_back = pairs.select("cust_id", F.add_months("sales_month", -1).cast("timestamp_ntz").alias("sales_month"))
+    flagged = pairs.join(came_back.withColumn("_back", F.lit(1)), ["cust_id", "sales_month"], "left")
+    per_month = flagged.groupBy("sales_month").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_back").alias("returning_next_month")
+    )
+    return per_month.withColumn(
+        "return_pct",
+        exact_pct_change(F.col("returning_next_month") + F.col("customers"), F.col("customers")),
+    )
+
+
+REPEAT_CUSTOMERS_BY_MONTH_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT cust_id, CAST(date_trunc('month', transaction_date) AS TIMESTAMP) AS sales_month
+  FROM fact_sales WHERE cust_id IS NOT NULL AND transaction_date IS NOT NULL
+), counts AS (
+  SELECT p.sales_month, COUNT(*) AS customers, COUNT(n.cust_id) AS returning_next_month
+  FROM pairs p LEFT JOIN pairs n ON n.cust_id = p.cust_id AND n.sales_month = p.sales_month + INTERVAL 1 MONTH
+  GROUP BY p.sales_month
+)
+SELECT sales_month, customers, returning_next_month,
+       CAST((returning_next_month * 20000 + customers) // (2 * customers) AS DOUBLE) / 100 AS return_pct
+FROM counts
+"""
