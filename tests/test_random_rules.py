@@ -7,6 +7,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows
 from tillroll.operators.merge import merge_products
@@ -121,3 +122,40 @@ def test_replay_matches_python_policy(spark):
         expected.append((endpoint, *python_replay(attempts)))
     got = replay_fetches(spark.createDataFrame(rows, API_RESPONSES)).drop("response_id")
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_live_fetch_on_executors_feeds_the_same_replay(spark):
+    from tillroll.sources.http_fetch import fetch_endpoints
+
+    base = "http://example.invalid/"
+    script = {
+        base + "a": [(200, '[{"id": 1}, {"id": 2}]')],
+        base + "b": [(429, ""), (503, ""), (200, "[]")],
+        base + "c": [OSError("connection reset"), (200, '[{"id": 3}]')],
+        base + "d": [(500, "")] * 5,
+        base + "e": [(404, "")],
+        base + "f": [(200, "<html>")],
+    }
+    # Scripted responses, made up for this test; an OSError entry stands for a network error.
+    remaining = {url: list(steps) for url, steps in script.items()}
+
+    def transport(url, timeout):
+        step = remaining[url].pop(0)
+        if isinstance(step, Exception):
+            raise step
+        return step
+
+    def no_sleep(seconds):
+        return None
+
+    endpoints = spark.createDataFrame([(name,) for name in "abcdef"], "endpoint string").repartition(3)
+    attempts = fetch_endpoints(endpoints, base, transport, no_sleep)
+    rows = attempts.withColumn("response_id", F.monotonically_increasing_id()).select(
+        "response_id", "endpoint", "attempt", "requested_at", "status", "error", "body"
+    )
+    got = {r["endpoint"]: (r["attempts"], r["wait_sec"], r["outcome"], r["records"])
+           for r in replay_fetches(rows).collect()}
+    assert got == {
+        "a": (1, 0, "ok", 2), "b": (3, 3, "ok", 0), "c": (2, 1, "ok", 1),
+        "d": (5, 15, "gave_up", None), "e": (1, 0, "not_retryable", None), "f": (1, 0, "bad_body", None),
+    }
