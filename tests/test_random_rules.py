@@ -159,3 +159,35 @@ def test_live_fetch_on_executors_feeds_the_same_replay(spark):
         "a": (1, 0, "ok", 2), "b": (3, 3, "ok", 0), "c": (2, 1, "ok", 1),
         "d": (5, 15, "gave_up", None), "e": (1, 0, "not_retryable", None), "f": (1, 0, "bad_body", None),
     }
+
+
+def test_live_ingest_stages_the_fetched_products(spark):
+    from tillroll.plans.pipeline import ingest_products_live
+    from tillroll.plans.warehouse import Warehouse
+
+    base = "http://example.invalid/"
+    # Product pages made up for this test; page 2 fails twice before answering.
+    pages = {
+        base + "p1": [(200, '[{"id": 1, "title": "Kite", "price": "3.5", "rating": {"rate": 4, "count": 2}}]')],
+        base + "p2": [(503, ""), OSError("timed out"), (200, '[{"id": 2, "title": "Top ", "price": 1}]')],
+    }
+    remaining = {url: list(steps) for url, steps in pages.items()}
+
+    def transport(url, timeout):
+        step = remaining[url].pop(0)
+        if isinstance(step, Exception):
+            raise step
+        return step
+
+    def no_sleep(seconds):
+        return None
+
+    store = Warehouse.for_run(spark, "test-live-ingest")
+    endpoints = spark.createDataFrame([("p1",), ("p2",)], "endpoint string")
+    records = ingest_products_live(store, endpoints, base, transport, no_sleep)
+    assert sorted((r["endpoint"], r["id"], r["title"], r["price"]) for r in records.collect()) == [
+        ("p1", 1, "Kite", 3.5), ("p2", 2, "Top ", 1.0)]
+    assert store.table("staging", "api_attempts").count() == 4
+    staged = sorted((r["id"], r["title"], r["rating"]) for r in store.table("staging", "stg_products_raw").collect())
+    assert staged[0][:2] == (1, "Kite") and json.loads(staged[0][2]) == {"rate": 4.0, "count": 2}
+    assert staged[1] == (2, "Top ", None)

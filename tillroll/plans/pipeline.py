@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,11 @@ from tillroll.functions.ratings import rating_to_json
 from tillroll.operators.merge import merge_products
 from tillroll.plans import checks, loads, views
 from tillroll.plans.warehouse import Warehouse
-from tillroll.schemas import STG_PRODUCTS_RAW
+from tillroll.schemas import API_RESPONSES, STG_PRODUCTS_RAW
 from tillroll.session import utc_now
 from tillroll.sources import api
 from tillroll.sources.csv_files import read_csv_folder, write_csv_folder
+from tillroll.sources.http_fetch import Transport, fetch_endpoints
 
 log = logging.getLogger(__name__)
 
@@ -95,6 +98,25 @@ def ingest_products_api(store: Warehouse, responses: DataFrame) -> DataFrame:
     )
 
 
+def ingest_products_live(
+    store: Warehouse,
+    endpoints: DataFrame,
+    base_url: str,
+    transport: Transport | None = None,
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Fetch product pages on the executors, then ingest them like recorded attempts.
+
+    The attempts are written once to ``staging.api_attempts`` before anything
+    reads them, so no later action repeats an HTTP call.
+    """
+    attempts = fetch_endpoints(endpoints, base_url, transport, sleep).withColumn(
+        "response_id", F.monotonically_increasing_id()
+    )
+    recorded = store.publish("staging", "api_attempts", attempts.select(*API_RESPONSES.fieldNames()))
+    return ingest_products_api(store, recorded)
+
+
 def run_elt(
     store: Warehouse,
     responses: DataFrame,
