@@ -15,6 +15,9 @@ in place:
   the first append to an adopted table first publishes a copy under the root.
 * Views are stored as SQL text over the catalog tables, so they resolve the
   current version each time they are read.
+
+The store assumes one writer per table at a time (a scheduled pipeline);
+two concurrent publishes of one table both succeed and the later one wins.
 """
 
 from __future__ import annotations
