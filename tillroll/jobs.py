@@ -449,24 +449,28 @@ def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- streams -------------------------------------------------------------------
 
+# New files taken into one micro-batch: large enough that a backlog is worked
+# off in few batches, small enough to bound a batch.
+FILES_PER_BATCH = 1000
+
 def stream_monthly_units(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the fact's rows into monthly unit totals; return the totals."""
     store = Warehouse.for_run(spark, "stream-monthly-units")
-    sales = table_stream(spark, table_path(folder, "fact_sales"), FACT_SALES, max_files_per_trigger=1)
+    sales = table_stream(spark, table_path(folder, "fact_sales"), FACT_SALES, FILES_PER_BATCH)
     return monthly_units_stream.run_monthly_units(store, sales, f"{store.root}/_checkpoints/monthly_units")
 
 
 def stream_query_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the query log into the ingestion role's audit; return it."""
     store = Warehouse.for_run(spark, "stream-query-audit")
-    rows = table_stream(spark, table_path(folder, "query_history"), QUERY_HISTORY, max_files_per_trigger=1)
+    rows = table_stream(spark, table_path(folder, "query_history"), QUERY_HISTORY, FILES_PER_BATCH)
     return query_audit_stream.run_query_audit(store, rows, f"{store.root}/_checkpoints/query_audit")
 
 
 def stream_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landing catalogue into the fact; return every appended sale."""
     store = seeded_store(spark, folder, "stream-sales-files", ("fact_sales",))
-    files = table_stream(spark, table_path(folder, "landed_files"), LANDED_FILES, max_files_per_trigger=1)
+    files = table_stream(spark, table_path(folder, "landed_files"), LANDED_FILES, FILES_PER_BATCH)
     return sales_files_stream.run_sales_files(store, files, f"{store.root}/_checkpoints/sales_files")
 
 
