@@ -91,3 +91,23 @@ def test_a_replayed_sales_batch_changes_nothing(spark):
     again = [store.table(layer, t).count() for layer, t in
              (("core", "fact_sales"), ("staging", QUARANTINE_TABLE), ("staging", APPENDED_TABLE))]
     assert counts == again and counts[2] > 0
+
+
+def test_a_batch_replayed_after_a_partial_write_completes_once(spark):
+    from tillroll.streaming.sales_files import APPENDED_TABLE, load_batch
+
+    folder = data_dir("sf0.01")
+    store = Warehouse.for_run(spark, "test-stream-partial")
+    store.publish("core", "fact_sales", read_table(spark, folder, "fact_sales"))
+    batch = read_table(spark, folder, "landed_files")
+    load_batch(store, batch)
+    full = spark_rows(store.table("staging", APPENDED_TABLE))
+    fact_rows = store.table("core", "fact_sales").count()
+
+    # A second store where the batch stopped after the log write but before the fact append.
+    partial = Warehouse.for_run(spark, "test-stream-partial-2")
+    partial.publish("core", "fact_sales", read_table(spark, folder, "fact_sales"))
+    partial.publish("staging", APPENDED_TABLE, store.table("staging", APPENDED_TABLE))
+    load_batch(partial, batch)
+    assert_same_rows(spark_rows(partial.table("staging", APPENDED_TABLE)), full)
+    assert partial.table("core", "fact_sales").count() == fact_rows

@@ -3,9 +3,9 @@
 Each micro-batch takes the newly landed files (in landing order), parses and
 checks their records like the batch load, quarantines the bad ones, and
 appends to the fact the sales ids it does not hold yet, one row each from the
-earliest file and line. Both writes are anti-joins against what is already
-stored, so a batch replayed after a stop appends nothing twice; progress is
-the stream's checkpoint. Every appended row is also logged in
+earliest file and line. Every write skips what its table already holds, so a
+batch replayed after a stop appends nothing twice; progress is the stream's
+checkpoint. Every appended row is also logged in
 ``staging.sales_stream_appended``.
 """
 
@@ -48,8 +48,12 @@ def load_batch(store: Warehouse, files: DataFrame) -> None:
     new_path = store.scratch_dir("stream-sales-new")
     not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id", candidates.count()).write.parquet(new_path)
     new = spark.read.parquet(new_path)
+    # The log is written before the fact, each skipping what it holds, so a
+    # replay after a stop between the two writes completes both exactly once.
+    log_path = store.scratch_dir("stream-sales-log")
+    not_yet_held(new, store.table("staging", APPENDED_TABLE), "sales_id").write.parquet(log_path)
+    store.append("staging", APPENDED_TABLE, spark.read.parquet(log_path))
     store.append("core", "fact_sales", new)
-    store.append("staging", APPENDED_TABLE, new)
 
 
 def run_sales_files(store: Warehouse, files: DataFrame, checkpoint: str) -> DataFrame:
