@@ -98,3 +98,31 @@ def test_generated_sales_do_not_depend_on_partitioning(spark):
         assert "101000" <= r["cust_id"] <= "109999" and len(r["cust_id"]) == 6
         sale = dt.datetime.strptime(r["sale_date"], "%Y-%m-%d %H:%M:%S")
         assert dt.datetime(2024, 7, 5) <= sale <= dt.datetime(2025, 6, 30, 23)
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (None, (None, None, True)),
+        ("", (None, None, True)),
+        ("{'rate': 4.2, 'count': 7}", (4.2, 7, True)),
+        ('{"rate": 5, "count": 1}', (5.0, 1, True)),
+        ("{'rate': '2.5', 'count': '2'}", (2.5, 2, True)),
+        ("{'rate': 1.5}", (1.5, None, True)),
+        ("{'rate': 3, 'count': 2.5}", (3.0, None, True)),
+        ("{'count': 3.0}", (None, 3, True)),
+        ("{'Rate': 2.5, 'Count': 549}", (None, None, True)),
+        ("{'rate': true, 'count': [1]}", (None, None, True)),
+        ('{"rate": 1, "rate": 2}', (2.0, None, True)),
+        ("{'rate': None, 'count': 140}", (None, None, False)),
+        ("N/A", (None, None, False)),
+        ("junk", (None, None, False)),
+        ("[1]", (None, None, False)),
+        ("null", (None, None, False)),
+    ],
+)
+def test_rating_text(spark, text, expected):
+    from tillroll.functions import parse_rating
+
+    row = spark.createDataFrame([(text,)], "t string").select(parse_rating(F.col("t")).alias("r")).first()["r"]
+    assert (row["rate"], row["count"], row["valid"]) == expected

@@ -1,9 +1,10 @@
 """The product rating object: parsing its text and writing it back as JSON.
 
 Ratings arrive as text such as ``{'rate': 3.9, 'count': 120}`` (Python-style
-single quotes) or as JSON. The text is read as a JSON object whose keys and
-values are kept as text, which accepts both quote styles; the two fields are
-then typed on their own. Keys are case-sensitive.
+single quotes) or as JSON. Both quote styles are read as a JSON object: the
+two fields are read as text (a repeated key keeps its last value) and then
+typed on their own, and the text counts as an object when its keys can be
+listed. Keys are case-sensitive.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ def parse_rating(text: Column) -> Column:
     * Text that is not such an object (junk, a bare ``None``) gives null fields
       and ``valid`` false.
     """
-    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "true"})
+    options = {"allowSingleQuotes": "true"}
+    fields = F.from_json(text, "rate string, count string", options)
+    is_object = F.json_object_keys(text).isNotNull()
     empty = text.isNull() | (text == F.lit(""))
-    rate = to_double_number(fields.getItem("rate"))
-    count = whole_from_number_text(fields.getItem("count"))
+    rate = to_double_number(fields.getField("rate"))
+    count = whole_from_number_text(fields.getField("count"))
     return F.struct(
-        F.when(~empty, rate).cast("double").alias("rate"),
-        F.when(~empty, count).cast("bigint").alias("count"),
-        (empty | fields.isNotNull()).alias("valid"),
+        F.when(~empty & is_object, rate).cast("double").alias("rate"),
+        F.when(~empty & is_object, count).cast("bigint").alias("count"),
+        (empty | is_object).alias("valid"),
     )
 
 
