@@ -14,6 +14,7 @@ from tillroll.functions import (
     exact_pct_change,
     month_label,
     month_start,
+    parse_rating,
     strict_timestamp_text,
     timestamp_offset,
     timestamp_text,
@@ -122,7 +123,5 @@ def test_generated_sales_do_not_depend_on_partitioning(spark):
     ],
 )
 def test_rating_text(spark, text, expected):
-    from tillroll.functions import parse_rating
-
     row = spark.createDataFrame([(text,)], "t string").select(parse_rating(F.col("t")).alias("r")).first()["r"]
     assert (row["rate"], row["count"], row["valid"]) == expected
