@@ -28,8 +28,6 @@ from tillroll.functions.columns import upper_case_columns
 
 __all__ = [
     "customer_id",
-    "sequential_id",
-    "timestamp_offset",
     "exact_pct_change",
     "hash_draw",
     "money",
@@ -40,7 +38,9 @@ __all__ = [
     "rating_to_json",
     "round_cents",
     "seconds_floor_zero",
+    "sequential_id",
     "strict_timestamp_text",
+    "timestamp_offset",
     "timestamp_text",
     "to_decimal_number",
     "to_double_number",
