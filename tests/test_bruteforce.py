@@ -283,3 +283,37 @@ def test_stage_gzip_round_trip(spark, scale):
     folder = data_dir(scale)
     expected = _empty_as_null(spark_rows(read_table(spark, folder, "stg_sales_raw")))
     assert_same_rows(spark_rows(jobs.stage_gzip(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_project_rename(spark, scale):
+    folder = data_dir(scale)
+    expected = [
+        (r["id"], r["title"], r["price"], r["category"], r["description"], *py_rating(r["rating"])[:2])
+        for r in read_table(spark, folder, "stg_products_raw").collect()
+    ]
+    assert_same_rows(spark_rows(jobs.project_rename(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_copying_each_product_file_adds_up_to_the_full_load(spark, scale):
+    folder = data_dir(scale)
+    rows = []
+    for name, _, _ in _landed(spark, folder, "products_raw_"):
+        rows += spark_rows(jobs.copy_into_products(spark, folder, name))
+    assert_same_rows(rows, spark_rows(jobs.load_products_csv(spark, folder)))
+    missing = jobs.copy_into_products(spark, folder, "products_raw_not_landed.csv")
+    assert missing.count() == 0 and missing.columns == jobs.load_products_csv(spark, folder).columns
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_nested_to_text_parses_back_to_the_rating(spark, scale):
+    folder = data_dir(scale)
+    ratings = {(r["response_id"], r["position"]): r["rating"] for r in jobs.rest_json_source(spark, folder).collect()}
+    texts = {(r["response_id"], r["position"]): r["rating_json"] for r in jobs.nested_to_text(spark, folder).collect()}
+    assert set(ratings) == set(texts)
+    for key, rating in ratings.items():
+        if rating is None:
+            assert texts[key] is None
+        else:
+            assert json.loads(texts[key]) == {"rate": rating["rate"], "count": rating["count"]}
