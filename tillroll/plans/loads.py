@@ -58,9 +58,11 @@ def quarantine(store: Warehouse, rejected: DataFrame) -> None:
 
     Records already held (same file and line) are skipped, so loading the
     same files again, or replaying a stream batch, quarantines nothing twice.
+    ``rejected`` should be cheap to read twice (a filter over materialized
+    records): it is counted, then probed against the table.
     """
     _ensure_table(store, "staging", QUARANTINE_TABLE, QUARANTINE)
-    batch = _materialize(store, "rejected-batch", rejected.select(*QUARANTINE.fieldNames()))
+    batch = rejected.select(*QUARANTINE.fieldNames())
     new = not_yet_held(batch, store.table("staging", QUARANTINE_TABLE), ["file_name", "line_no"], batch.count())
     store.append("staging", QUARANTINE_TABLE, _materialize(store, "quarantine", new))
 
