@@ -240,7 +240,7 @@ STAGING_TABLES = ("stg_products_raw", "stg_sales_raw")
 CORE_TABLES = ("dim_products", "fact_sales")
 
 
-def seeded_store(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]) -> Warehouse:
+def _seeded_store(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]) -> Warehouse:
     """A fresh table store whose first version of ``tables`` is the data in ``folder``.
 
     The tables are registered in place; the store copies one only before its
@@ -255,13 +255,13 @@ def seeded_store(spark: SparkSession, folder: str, label: str, tables: tuple[str
 
 def merge_products(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Upsert staged products into the dimension and return the published dimension."""
-    store = seeded_store(spark, folder, "merge-products", ("stg_products_raw", "dim_products"))
+    store = _seeded_store(spark, folder, "merge-products", ("stg_products_raw", "dim_products"))
     return pipeline.merge_into_dimension(store, run_time)
 
 
 def run_transformation(spark: SparkSession, folder: str) -> DataFrame:
     """The merge routine on the stored tables at the current time; one status row."""
-    store = seeded_store(spark, folder, "run-transformation", ("stg_products_raw", "dim_products"))
+    store = _seeded_store(spark, folder, "run-transformation", ("stg_products_raw", "dim_products"))
     return pipeline.run_transformation(store)
 
 
@@ -296,19 +296,19 @@ def json_path_cast(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the fact without exact repeated rows; return the new version."""
-    store = seeded_store(spark, folder, "dedupe-fact", ("fact_sales",))
+    store = _seeded_store(spark, folder, "dedupe-fact", ("fact_sales",))
     return loads.dedupe_fact(store)
 
 
 def fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append all staged sales to the fact; return the fact afterwards."""
-    store = seeded_store(spark, folder, "fact-append", ("stg_sales_raw", "fact_sales"))
+    store = _seeded_store(spark, folder, "fact-append", ("stg_sales_raw", "fact_sales"))
     return loads.fact_append(store)
 
 
 def fact_append_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """Append the staged sales the fact lacks; return the appended rows."""
-    store = seeded_store(spark, folder, "fact-append-idempotent", ("stg_sales_raw", "fact_sales"))
+    store = _seeded_store(spark, folder, "fact-append-idempotent", ("stg_sales_raw", "fact_sales"))
     return loads.fact_append_idempotent(store)
 
 
@@ -320,7 +320,7 @@ def load_products_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed sales files and append the new sales to the fact; return them."""
-    store = seeded_store(spark, folder, "load-sales", ("fact_sales",))
+    store = _seeded_store(spark, folder, "load-sales", ("fact_sales",))
     return loads.load_sales_files(store, _tables(spark, folder).landed_files)
 
 
@@ -358,13 +358,13 @@ def sales_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_or_replace_table(spark: SparkSession, folder: str) -> DataFrame:
     """Reset product staging to empty with its fixed schema; return it."""
-    store = seeded_store(spark, folder, "create-or-replace", ("stg_products_raw",))
+    store = _seeded_store(spark, folder, "create-or-replace", ("stg_products_raw",))
     return store.create_or_replace_table("staging", "stg_products_raw", STG_PRODUCTS_RAW)
 
 
 def create_reporting_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the two reporting views over copies of the fact and dimension."""
-    store = seeded_store(spark, folder, "views", CORE_TABLES)
+    store = _seeded_store(spark, folder, "views", CORE_TABLES)
     return views.create_reporting_views(store)
 
 
@@ -424,7 +424,7 @@ def run_elt(spark: SparkSession, folder: str) -> DataFrame:
     Step failures (such as a merge refused because two fetched pages disagree
     about one product) are reported as rows rather than raised.
     """
-    store = seeded_store(spark, folder, "elt", CORE_TABLES)
+    store = _seeded_store(spark, folder, "elt", CORE_TABLES)
     t = _tables(spark, folder)
     return pipeline.run_elt(store, t.api_responses, t.landed_files, strict=False)
 
@@ -469,7 +469,7 @@ def stream_query_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landing catalogue into the fact; return every appended sale."""
-    store = seeded_store(spark, folder, "stream-sales-files", ("fact_sales",))
+    store = _seeded_store(spark, folder, "stream-sales-files", ("fact_sales",))
     files = table_stream(spark, table_path(folder, "landed_files"), LANDED_FILES, FILES_PER_BATCH)
     return sales_files_stream.run_sales_files(store, files, f"{store.root}/_checkpoints/sales_files")
 
