@@ -48,6 +48,7 @@ CASES = {
     "duplicate_sales_audit": (jobs.duplicate_sales_audit, Q.DUPLICATE_SALES_AUDIT_SQL),
     "cast_timestamp_ntz": (jobs.cast_timestamp_ntz, R.CAST_TIMESTAMP_NTZ_SQL),
     "repeat_customers_by_month": (jobs.repeat_customers_by_month, Q.REPEAT_CUSTOMERS_BY_MONTH_SQL),
+    "query_failures_by_type": (jobs.query_failures_by_type, R.QUERY_FAILURES_BY_TYPE_SQL),
     "query_with_fallback": (jobs.query_with_fallback, R.filter_bound_param_sql(jobs.DEFAULT_CATEGORY)),
 }
 

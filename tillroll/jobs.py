@@ -229,6 +229,11 @@ def query_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.query_audit(_tables(spark, folder).query_history)
 
 
+def query_failures_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and running queries and the failure share per schema and type."""
+    return reports.query_failures_by_type(_tables(spark, folder).query_history)
+
+
 def approx_query_runtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile run time per schema and type."""
     return aggregates.query_runtime_quantiles(_tables(spark, folder).query_history)

@@ -429,3 +429,39 @@ FROM fact_sales
 CAST_TIMESTAMP_NTZ_SQL = """
 SELECT sales_id, transaction_date AS date_text, CAST(transaction_date AS TIMESTAMP) AS ts FROM stg_sales_raw
 """
+
+
+# Execution statuses that count as a failed query.
+FAILED_STATUSES = ["FAIL", "INCIDENT"]
+
+
+def query_failures_by_type(query_log: DataFrame) -> DataFrame:
+    """Per (schema, type): logged queries, failed and still running ones, and the failure share.
+
+    Exact repeated log rows count once; null schema or type are groups of
+    their own. ``failure_pct`` is failed / all in percent, two places, half
+    away from zero, computed exactly.
+    """
+    rows = query_log.distinct()
+    counts = rows.groupBy("schema_name", "query_type").agg(
+        F.count(F.lit(1)).alias("total_queries"),
+        F.count(F.when(F.col("execution_status").isin(*FAILED_STATUSES), 1)).alias("failed_queries"),
+        F.count(F.when(F.col("execution_status") == F.lit("RUNNING"), 1)).alias("running_queries"),
+    )
+    return counts.withColumn(
+        "failure_pct",
+        exact_pct_change(F.col("failed_queries") + F.col("total_queries"), F.col("total_queries")),
+    )
+
+
+QUERY_FAILURES_BY_TYPE_SQL = """
+WITH counts AS (
+  SELECT schema_name, query_type, COUNT(*) AS total_queries,
+         COUNT(*) FILTER (WHERE execution_status IN ('FAIL', 'INCIDENT')) AS failed_queries,
+         COUNT(*) FILTER (WHERE execution_status = 'RUNNING') AS running_queries
+  FROM (SELECT DISTINCT * FROM query_history) q GROUP BY 1, 2
+)
+SELECT schema_name, query_type, total_queries, failed_queries, running_queries,
+       CAST((failed_queries * 20000 + total_queries) // (2 * total_queries) AS DOUBLE) / 100 AS failure_pct
+FROM counts
+"""
