@@ -111,3 +111,23 @@ def test_a_batch_replayed_after_a_partial_write_completes_once(spark):
     load_batch(partial, batch)
     assert_same_rows(spark_rows(partial.table("staging", APPENDED_TABLE)), full)
     assert partial.table("core", "fact_sales").count() == fact_rows
+
+
+def test_a_continuously_running_stream_picks_up_new_files(spark):
+    from tillroll.streaming.monthly_units import RESULT_TABLE, start_monthly_units
+
+    folder = data_dir("sf0.001")
+    fact = read_table(spark, folder, "fact_sales")
+    incoming = tempfile.mkdtemp(prefix="fact-continuous-")
+    store = Warehouse.for_run(spark, "test-stream-continuous")
+    half = F.pmod(F.xxhash64("sales_id", "qty"), F.lit(2))
+    _land(fact.filter(half == 0), incoming, "first")
+    query = start_monthly_units(store, table_stream(spark, incoming, FACT_SALES), f"{store.root}/_ck",
+                                {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _land(fact.filter(half == 1), incoming, "second")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(spark_rows(store.table("analytics", RESULT_TABLE)), rows_of(duck(folder, MONTHLY_TOTALS_SQL)))

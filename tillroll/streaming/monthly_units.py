@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.times import month_start
 from tillroll.plans.warehouse import Warehouse
@@ -25,23 +26,32 @@ def monthly_units_query(sales: DataFrame) -> DataFrame:
     )
 
 
-def run_monthly_units(store: Warehouse, sales: DataFrame, checkpoint: str) -> DataFrame:
-    """Process every sale available now; return the current monthly totals.
+def start_monthly_units(
+    store: Warehouse, sales: DataFrame, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start keeping ``analytics.monthly_units`` current; returns the running query.
 
-    ``sales`` is a streaming DataFrame of fact rows. Calling this again with
-    the same ``checkpoint`` continues from the last committed batch.
+    ``sales`` is a streaming DataFrame of fact rows; ``trigger`` takes the
+    keyword of ``DataStreamWriter.trigger`` (for example
+    ``{"processingTime": "1 minute"}``), by default all available data once.
+    Starting again with the same ``checkpoint`` continues from the last
+    committed batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(store, "analytics", RESULT_TABLE, batch, ["sales_month"])
 
-    query = (
+    return (
         monthly_units_query(sales)
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    run_available(query)
+
+
+def run_monthly_units(store: Warehouse, sales: DataFrame, checkpoint: str) -> DataFrame:
+    """Process every sale available now; return the current monthly totals."""
+    run_available(start_monthly_units(store, sales, checkpoint))
     return store.table("analytics", RESULT_TABLE)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.numbers import seconds_floor_zero
 from tillroll.plans.reports import DEFAULT_ROLE
@@ -38,21 +39,30 @@ def query_audit_totals(log_rows: DataFrame, role: str = DEFAULT_ROLE) -> DataFra
     )
 
 
-def run_query_audit(store: Warehouse, log_rows: DataFrame, checkpoint: str, role: str = DEFAULT_ROLE) -> DataFrame:
-    """Process every log row available now; return the audit for ``role``."""
+def start_query_audit(
+    store: Warehouse, log_rows: DataFrame, checkpoint: str, role: str = DEFAULT_ROLE, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start keeping ``analytics.query_audit_totals`` current; returns the running query.
+
+    ``trigger`` takes the keyword of ``DataStreamWriter.trigger``, by default
+    all available data once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(store, "analytics", RESULT_TABLE, batch, ["schema_name", "query_type"])
 
-    query = (
+    return (
         query_audit_totals(log_rows, role)
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    run_available(query)
+
+
+def query_audit_report(store: Warehouse) -> DataFrame:
+    """The audit as it stands in the store: count and mean seconds per (schema, type)."""
     totals = store.table("analytics", RESULT_TABLE)
     return totals.select(
         "schema_name",
@@ -60,3 +70,9 @@ def run_query_audit(store: Warehouse, log_rows: DataFrame, checkpoint: str, role
         "total_queries",
         seconds_floor_zero(F.col("elapsed_ms_sum") / F.col("elapsed_ms_count")).alias("average_query_run_time_sec"),
     )
+
+
+def run_query_audit(store: Warehouse, log_rows: DataFrame, checkpoint: str, role: str = DEFAULT_ROLE) -> DataFrame:
+    """Process every log row available now; return the audit for ``role``."""
+    run_available(start_query_audit(store, log_rows, checkpoint, role))
+    return query_audit_report(store)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.joins import FACT_COLUMNS
 from tillroll.operators.dedupe import not_yet_held
@@ -56,22 +57,29 @@ def load_batch(store: Warehouse, files: DataFrame) -> None:
     store.append("core", "fact_sales", new)
 
 
-def run_sales_files(store: Warehouse, files: DataFrame, checkpoint: str) -> DataFrame:
-    """Process every landed file available now; return all rows the stream appended.
+def start_sales_files(
+    store: Warehouse, files: DataFrame, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start loading landed sales files as they arrive; returns the running query.
 
-    ``files`` is a streaming DataFrame of the landing catalogue. The store
-    must hold ``core.fact_sales``.
+    ``files`` is a streaming DataFrame of the landing catalogue; the store
+    must hold ``core.fact_sales``. ``trigger`` takes the keyword of
+    ``DataStreamWriter.trigger``, by default all available files once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load_batch(store, batch)
 
-    query = (
+    return (
         files.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    run_available(query)
+
+
+def run_sales_files(store: Warehouse, files: DataFrame, checkpoint: str) -> DataFrame:
+    """Process every landed file available now; return all rows the stream appended."""
+    run_available(start_sales_files(store, files, checkpoint))
     _ensure(store, "staging", APPENDED_TABLE, FACT_SALES)
     return store.table("staging", APPENDED_TABLE)
