@@ -68,7 +68,23 @@ def run_transformation(store: Warehouse, run_time: _dt.datetime | None = None) -
     return store.spark.createDataFrame([(status,)], STATUS_SCHEMA)
 
 
-def ingest_products_api(store: Warehouse, responses: DataFrame) -> DataFrame:
+def latest_record_per_id(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """One record per product id: the one from the most recently requested page.
+
+    Ties go to the larger response id, then the later position. Records
+    without an id are all kept. ``max_by`` is a partial aggregate, so a
+    product repeated on many pages is reduced map-side.
+    """
+    sent = responses.select("response_id", "requested_at")
+    dated = records.join(sent, "response_id", "left")
+    order = F.struct("requested_at", "response_id", "position")
+    keyed = dated.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct(*records.columns), order).alias("_r")
+    ).select("_r.*")
+    return keyed.unionByName(records.filter(F.col("id").isNull()))
+
+
+def ingest_products_api(store: Warehouse, responses: DataFrame, one_record_per_id: bool = False) -> DataFrame:
     """Replay the API attempts, land the products as CSV, stage them as gzip, refill staging.
 
     Endpoint outcomes go to ``staging.api_fetch_log``. Records of endpoints
@@ -76,11 +92,18 @@ def ingest_products_api(store: Warehouse, responses: DataFrame) -> DataFrame:
     text), copied into the gzip stage, and loaded into a freshly reset
     ``staging.stg_products_raw``. Nothing is written when there are no
     records. Returns one row per record with its endpoint and position.
+
+    A product can appear on several pages with different values, which the
+    merge refuses. With ``one_record_per_id`` only the record from the most
+    recently requested page is landed and staged for each product id.
     """
     outcomes = store.publish("staging", "api_fetch_log", api.replay_fetches(responses))
     for row in outcomes.groupBy("outcome").count().collect():
         log.info("endpoints with outcome %s: %d", row["outcome"], row["count"])
-    records = store.publish("staging", "api_products", api.fetched_products(responses, outcomes))
+    fetched = api.fetched_products(responses, outcomes)
+    if one_record_per_id:
+        fetched = latest_record_per_id(fetched, responses)
+    records = store.publish("staging", "api_products", fetched)
     csv_rows = records.select(
         "id", "title", "price", "description", "category", "image", rating_to_json(F.col("rating")).alias("rating")
     )
@@ -123,6 +146,7 @@ def run_elt(
     landed_files: DataFrame,
     run_time: _dt.datetime | None = None,
     strict: bool = True,
+    one_record_per_id: bool = False,
 ) -> DataFrame:
     """Fetch, stage and merge products, load sales, append to the fact, publish views, check.
 
@@ -130,6 +154,9 @@ def run_elt(
     Returns one row per step with its status. A failed merge leaves the
     dimension as it was and the later steps still run; with ``strict`` the run
     then raises, after every step's outcome has been logged.
+    ``one_record_per_id`` stages only the latest fetched record of each
+    product (see ``ingest_products_api``), so pages that disagree about a
+    product do not stop the merge.
     """
     steps: list[tuple[str, str, int | None]] = []
 
@@ -137,7 +164,7 @@ def run_elt(
         log.info("step %s: %s (%s rows)", step, status, rows)
         steps.append((step, status, rows))
 
-    products = ingest_products_api(store, responses)
+    products = ingest_products_api(store, responses, one_record_per_id)
     record("fetch and stage products", "ok", products.count())
     status = run_transformation(store, run_time).first()["status"]
     record("merge products", status, store.table("core", "dim_products").count())
