@@ -127,6 +127,7 @@ def ingest_products_live(
     base_url: str,
     transport: Transport | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    one_record_per_id: bool = False,
 ) -> DataFrame:
     """Fetch product pages on the executors, then ingest them like recorded attempts.
 
@@ -137,7 +138,7 @@ def ingest_products_live(
         "response_id", F.monotonically_increasing_id()
     )
     recorded = store.publish("staging", "api_attempts", attempts.select(*API_RESPONSES.fieldNames()))
-    return ingest_products_api(store, recorded)
+    return ingest_products_api(store, recorded, one_record_per_id)
 
 
 def run_elt(
