@@ -239,7 +239,8 @@ def approx_query_runtime_quantiles(spark: SparkSession, folder: str) -> DataFram
     return aggregates.query_runtime_quantiles(_tables(spark, folder).query_history)
 
 
-# -- jobs that write: each runs in a fresh table store -------------------------
+# -- product upsert, loads, tables and files ------------------------------------
+# Jobs that write run in a fresh table store under the session's shared folder.
 
 STAGING_TABLES = ("stg_products_raw", "stg_sales_raw")
 CORE_TABLES = ("dim_products", "fact_sales")
