@@ -52,3 +52,21 @@ READ_ONLY_JOBS = [
 def test_no_python_runs_on_executors(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert not any(op in plan for op in PYTHON_OPERATORS)
+
+
+def test_load_probes_the_fact_through_a_size_checked_broadcast(spark):
+    from tillroll.operators.dedupe import BROADCAST_KEY_LIMIT, keys_held
+    from tillroll.sources.tables import read_table
+
+    folder = data_dir("sf0.01")
+    fact = read_table(spark, folder, "fact_sales")
+    staged = read_table(spark, folder, "stg_sales_raw")
+    small = plan_text(keys_held(fact, staged, "sales_id", 10))
+    assert re.search(r"BroadcastHashJoin LeftSemi", small)
+    assert "ReadSchema: struct<sales_id:string>" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = plan_text(keys_held(fact, staged, "sales_id", BROADCAST_KEY_LIMIT + 1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
