@@ -11,7 +11,7 @@ Layout:
 * ``tillroll.functions``  column expressions (parsing, rounding, dates, draws)
 * ``tillroll.sources``    readers and writers (tables, landed CSV text, API bodies)
 * ``tillroll.operators``  joins, aggregations, windows, ordering, merge, dedupe, quality
-* ``tillroll.plans``      reports, the table store, loads, checks, generator, jobs
+* ``tillroll.plans``      reports, the table store, loads, views, checks, generator, pipeline
 * ``tillroll.streaming``  continuously updated loads and reports
 * ``tillroll.jobs``       one entry point per query, taking (spark, tables folder)
 """
