@@ -125,3 +125,20 @@ def test_generated_sales_do_not_depend_on_partitioning(spark):
 def test_rating_text(spark, text, expected):
     row = spark.createDataFrame([(text,)], "t string").select(parse_rating(F.col("t")).alias("r")).first()["r"]
     assert (row["rate"], row["count"], row["valid"]) == expected
+
+
+def test_run_time_stamps_keep_their_wall_clock_in_any_session_zone(spark):
+    from tillroll.functions.times import wall_clock_literal
+
+    when = dt.datetime(2024, 3, 10, 2, 30, 0)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark.range(1).select(wall_clock_literal(when).alias("t")).first()["t"]
+        dim = read_table(spark, data_dir("sf0.001"), "dim_products")
+        first = generate_sales(spark, dim, n=5, seed=5, as_of="2025-01-01 00:00:00").orderBy("sales_id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    again = generate_sales(spark, dim, n=5, seed=5, as_of="2025-01-01 00:00:00").orderBy("sales_id").collect()
+    assert got == when
+    assert first == again

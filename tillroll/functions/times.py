@@ -6,6 +6,8 @@ through a zoned timestamp, so results do not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,14 @@ def timestamp_offset(ts: Column, days: Column | int = 0, hours: Column | int = 0
     """``ts`` moved by whole days and hours (either may be negative), without zone."""
     as_col = [F.lit(v) if isinstance(v, int) else v for v in (days, hours)]
     return ts + F.make_dt_interval(as_col[0].cast("int"), as_col[1].cast("int"))
+
+
+def wall_clock_literal(value: _dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly this wall-clock value.
+
+    A Python datetime literal would be read as a zoned instant and shifted by
+    the session time zone; going through text keeps the value as written.
+    """
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value)
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

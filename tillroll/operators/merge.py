@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ratings import parse_rating
+from tillroll.functions.times import wall_clock_literal
 from tillroll.operators.joins import merge_match_join
 
 DIM_COLUMNS = [
@@ -40,9 +41,7 @@ def project_rename(staged: DataFrame) -> DataFrame:
 
 
 def _ts(value: _dt.datetime | str) -> Column:
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    return wall_clock_literal(value)
 
 
 def checked_unique_key(df: DataFrame, key: str, columns: list[str], what: str) -> DataFrame:

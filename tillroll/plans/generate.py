@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.draws import hash_draw, uniform_int
 from tillroll.functions.numbers import money, round_cents
 from tillroll.functions.ids import customer_id, sequential_id
-from tillroll.functions.times import timestamp_offset, timestamp_text
+from tillroll.functions.times import timestamp_offset, timestamp_text, wall_clock_literal
 
 # Number of hash buckets used to number the candidate products. It bounds the
 # size of the broadcast offsets table and does not change the result.
@@ -100,7 +100,7 @@ def generate_sales(
         uniform_int(0, 23, seed, "hours", r).alias("hours"),
         uniform_int(1000, 9999, seed, "customer", r).alias("customer"),
     )
-    start = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+    start = wall_clock_literal(as_of)
     sale_time = timestamp_offset(
         timestamp_offset(start, -F.col("days_back")), F.col("days_forward"), F.col("hours")
     )
