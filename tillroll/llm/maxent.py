@@ -31,6 +31,8 @@ PASSES = 2
 RATE = 0.3
 #: Tokens of a gradient step.
 STEP_TOKENS = 1 << 15
+#: Sums of weights are cut to this size before taking their exponential.
+LARGEST = 40.0
 #: Added to each word's count, and once for all words that never occurred.
 SMOOTHING = 0.1
 #: Stands for the end of a text, which counts as a word of class 0.
@@ -83,26 +85,34 @@ class ClassModel:
         self.bias = np.log(mass / mass.sum()).astype(np.float32)
         self.weights = np.zeros((3 * BUCKETS + CLASSES * CLASSES, CLASSES), np.float32)
 
-    def log_chances(self, rows: np.ndarray) -> np.ndarray:
-        total = self.weights[rows[:, 0]] + self.bias
+    def _odds(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unscaled chances of each class, and their sum."""
+        total = np.take(self.weights, rows[:, 0], axis=0)
         for feature in range(1, FEATURES):
-            total += self.weights[rows[:, feature]]
-        total -= total.max(axis=1, keepdims=True)
-        return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+            total += np.take(self.weights, rows[:, feature], axis=0)
+        total += self.bias
+        np.exp(np.clip(total, -LARGEST, LARGEST, out=total), out=total)
+        return total, total @ np.ones(CLASSES, np.float32)
+
+    def log_chances(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Logarithm of the chance of the class that each token has."""
+        odds, total = self._odds(rows)
+        return np.log(odds[np.arange(len(rows)), classes] / total)
 
     def learn(self, tokens: Tokens, seen: np.ndarray) -> None:
         """Gradient steps over the tokens; ``seen`` sums each row's squared gradients, to adapt its step."""
         rows = tokens.features()
         for begin in range(0, len(rows), STEP_TOKENS):
             part, classes = rows[begin:begin + STEP_TOKENS], tokens.classes[begin:begin + STEP_TOKENS]
-            error = np.exp(self.log_chances(part))
+            error, total = self._odds(part)
+            error /= total[:, None]
             error[np.arange(len(part)), classes] -= 1
+            by_class = np.ascontiguousarray(error.T)
             for feature in range(FEATURES):
-                order = np.argsort(part[:, feature], kind="stable")
-                at = part[order, feature]
-                first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-                slope = np.add.reduceat(error[order], first, axis=0)
-                at = at[first]
+                bucket = part[:, feature] - feature * BUCKETS
+                at = np.flatnonzero(np.bincount(bucket))
+                slope = np.array([np.bincount(bucket, one)[at] for one in by_class], np.float32).T
+                at += feature * BUCKETS
                 seen[at] += (slope ** 2).mean(axis=1)
                 self.weights[at] -= RATE / FEATURES * slope / np.sqrt(seen[at] + 1)[:, None]
 
@@ -178,8 +188,7 @@ class LanguageModel:
         owners, texts = tokens.owners(), len(block)
         rows = tokens.features()
         chances = np.concatenate([np.empty(0, np.float32), *[
-            self.classes.log_chances(rows[i:i + STEP_TOKENS])[
-                np.arange(len(rows[i:i + STEP_TOKENS])), tokens.classes[i:i + STEP_TOKENS]]
+            self.classes.log_chances(rows[i:i + STEP_TOKENS], tokens.classes[i:i + STEP_TOKENS])
             for i in range(0, len(rows), STEP_TOKENS)]])
         words, place = np.unique(tokens.words, return_inverse=True)
         at = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
