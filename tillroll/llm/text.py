@@ -30,7 +30,16 @@ LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astyp
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
+
+
+class _LocalCache(dict):
+    """Values that are cheaper to compute again than to send with a job."""
+
+    def __reduce__(self):
+        return _LocalCache, ()
+
+
+_powers: dict[int, np.ndarray] = _LocalCache()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
