@@ -99,9 +99,9 @@ def learn_ranking(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
 
     sample = labelled_documents(docs, labels, "quality", most).mapInArrow(compute, "row array<double>, label double")
     table = sample.toArrow()
-    rows = np.array(table["row"].to_pylist(), float).reshape(table.num_rows, -1)
-    if not len(rows):
+    if not table.num_rows:
         return Ranking(np.zeros(len(features(Block(np.empty(0, np.uint8), np.array([0, 0])))[0])), -1.0)
+    rows = np.array(table["row"].to_pylist(), float)
     order = np.lexsort(rows.T)
     return _fit(rows[order], table["label"].to_numpy()[order] >= 0.5)
 
