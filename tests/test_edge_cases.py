@@ -298,7 +298,7 @@ def test_inferred_scan_binds_columns_by_header_name(spark):
         LANDED_FILES,
     )
     rows = csv_scan_inferred(files, "sales_raw_")
-    assert rows.columns == ["file_name", "line_no", "sales_id", "qty", "note"]
+    assert rows.columns == ["file_name", "line_no", "sales_id", "qty", "note", "_corrupt_record"]
     assert dict(rows.dtypes)["sales_id"] == "bigint" and dict(rows.dtypes)["note"] == "string"
     got = {(r["sales_id"], r["qty"], r["note"]) for r in rows.collect()}
     assert got == {(1, 2, "x"), (2, 3, "y"), (3, 5, "z, w")}

@@ -54,19 +54,25 @@ def test_no_python_runs_on_executors(spark, name):
     assert not any(op in plan for op in PYTHON_OPERATORS)
 
 
-def test_load_probes_the_fact_through_a_size_checked_broadcast(spark):
-    from tillroll.operators.dedupe import BROADCAST_KEY_LIMIT, keys_held
+def test_load_probes_the_fact_by_key_and_leaves_the_join_to_its_size(spark):
+    from tillroll.operators.dedupe import keys_held
     from tillroll.sources.tables import read_table
 
     folder = data_dir("sf0.01")
     fact = read_table(spark, folder, "fact_sales")
     staged = read_table(spark, folder, "stg_sales_raw")
-    small = plan_text(keys_held(fact, staged, "sales_id", 10))
-    assert re.search(r"BroadcastHashJoin LeftSemi", small)
-    assert "ReadSchema: struct<sales_id:string>" in small
+    assert "ReadSchema: struct<sales_id:string>" in plan_text(keys_held(fact, staged, "sales_id"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        large = plan_text(keys_held(fact, staged, "sales_id", BROADCAST_KEY_LIMIT + 1))
+        large = plan_text(keys_held(fact, staged, "sales_id"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_price_lookup_reads_the_fact_once_and_the_merge_match_each_table_twice(spark):
+    lookup = plan_text(jobs.price_lookup_join(spark, data_dir("sf0.01")))
+    assert len(re.findall(r"Location: .*fact_sales", lookup)) == 1
+    match = plan_text(jobs.merge_match_join(spark, data_dir("sf0.01")))
+    assert len(re.findall(r"Location: .*dim_products", match)) <= 2
+    assert len(re.findall(r"Location: .*stg_products_raw", match)) <= 2

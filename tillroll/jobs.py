@@ -448,9 +448,8 @@ def stage_gzip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed sales files read by column name with types inferred from the values."""
-    files = _tables(spark, folder).landed_files
-    return csv_files.csv_scan_inferred(files, landed_csv.SALES_FILE_PREFIX)
+    """All landed files read by column name with types inferred from the values."""
+    return csv_files.csv_scan_inferred(_tables(spark, folder).landed_files)
 
 
 # -- streams -------------------------------------------------------------------

@@ -32,34 +32,21 @@ def staged_sales_as_fact(staged: DataFrame) -> DataFrame:
     )
 
 
-# The most keys a load probes a large table with through a broadcast hash
-# table (a few tens of megabytes); a larger batch is joined with a shuffle.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def keys_held(
-    table: DataFrame, candidates: DataFrame, key: str | list[str], candidate_count: int | None
-) -> DataFrame:
+def keys_held(table: DataFrame, candidates: DataFrame, key: str | list[str]) -> DataFrame:
     """The distinct ``key`` values of ``candidates`` that ``table`` already holds.
 
-    The large table is probed with the candidates' keys in a semi-join. When
-    the caller knows the candidates number at most ``BROADCAST_KEY_LIMIT``,
-    their keys are broadcast and the table streams through without a
-    shuffle; otherwise Catalyst picks the join by its own size estimate.
+    Spark chooses the join by the size of the candidates' keys: few are
+    broadcast, and the table streams past them without a shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     probe = candidates.select(*keys).dropna().distinct()
-    if candidate_count is not None and candidate_count <= BROADCAST_KEY_LIMIT:
-        probe = F.broadcast(probe)
     return table.select(*keys).join(probe, keys, "left_semi").distinct()
 
 
-def not_yet_held(
-    candidates: DataFrame, table: DataFrame, key: str | list[str], candidate_count: int | None = None
-) -> DataFrame:
+def not_yet_held(candidates: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``candidates`` whose ``key`` ``table`` does not hold yet."""
     keys = [key] if isinstance(key, str) else list(key)
-    return candidates.join(keys_held(table, candidates, keys, candidate_count), keys, "left_anti")
+    return candidates.join(keys_held(table, candidates, keys), keys, "left_anti")
 
 
 def unique_staged_sales(staged: DataFrame) -> DataFrame:
@@ -71,11 +58,3 @@ def unique_staged_sales(staged: DataFrame) -> DataFrame:
     converted = staged_sales_as_fact(staged.filter(F.col("sales_id").isNotNull()))
     attrs = [c for c in FACT_COLUMNS if c != "sales_id"]
     return checked_unique_key(converted, "sales_id", attrs, "sales staging").select(*FACT_COLUMNS)
-
-
-def new_sales_for_fact(staged: DataFrame, fact: DataFrame, staged_count: int | None = None) -> DataFrame:
-    """Staged sales whose non-null ``sales_id`` the fact does not hold yet.
-
-    See ``unique_staged_sales`` for the rules on repeated staged rows.
-    """
-    return not_yet_held(unique_staged_sales(staged), fact, "sales_id", staged_count).select(*FACT_COLUMNS)

@@ -56,14 +56,13 @@ def _ensure_table(store: Warehouse, layer: str, table: str, schema) -> None:
 def quarantine(store: Warehouse, rejected: DataFrame) -> None:
     """Add rejected records (file, line, raw text, reason) to the quarantine table.
 
-    Records already held (same file and line) are skipped, so loading the
-    same files again, or replaying a stream batch, quarantines nothing twice.
-    ``rejected`` should be cheap to read twice (a filter over materialized
-    records): it is counted, then probed against the table.
+    Records already held (same landed file and line) are skipped, so loading
+    the same files again, or replaying a stream batch, quarantines nothing
+    twice. A file landed again under an old name is a file of its own.
     """
     _ensure_table(store, "staging", QUARANTINE_TABLE, QUARANTINE)
     batch = rejected.select(*QUARANTINE.fieldNames())
-    new = not_yet_held(batch, store.table("staging", QUARANTINE_TABLE), ["file_name", "line_no"], batch.count())
+    new = not_yet_held(batch, store.table("staging", QUARANTINE_TABLE), ["file_id", "line_no"])
     store.append("staging", QUARANTINE_TABLE, _materialize(store, "quarantine", new))
 
 
@@ -84,7 +83,10 @@ def load_product_files(store: Warehouse, files: DataFrame) -> DataFrame:
     to the quarantine table. Returns the good records with their file and
     first line, the rating split into rate and count.
     """
-    product_files = files.filter(F.col("file_name").startswith(landed_csv.PRODUCT_FILE_PREFIX))
+    return _load_products(store, files.filter(F.col("file_name").startswith(landed_csv.PRODUCT_FILE_PREFIX)))
+
+
+def _load_products(store: Warehouse, product_files: DataFrame) -> DataFrame:
     checked = _materialize(
         store, "product-records", landed_csv.product_records(landed_csv.landed_records(product_files))
     )
@@ -96,17 +98,20 @@ def load_product_files(store: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def copy_into_products(store: Warehouse, files: DataFrame, file_name: str) -> DataFrame:
-    """Load one landed product file by exact name; a missing file is logged and skipped."""
+    """Load one landed product file by exact name, whatever it is; a missing file is logged and skipped."""
     chosen = _files_named(files, file_name)
     if chosen is None:
         return store.spark.createDataFrame([], _empty_schema(PRODUCT_LOAD_COLUMNS))
-    return load_product_files(store, chosen)
+    return _load_products(store, chosen)
 
 
 # -- sales ---------------------------------------------------------------------
 
-def _checked_sales(store: Warehouse, files: DataFrame, strict: bool = True) -> DataFrame:
-    sales_files = files.filter(F.col("file_name").startswith(landed_csv.SALES_FILE_PREFIX))
+def _sales_files(files: DataFrame) -> DataFrame:
+    return files.filter(F.col("file_name").startswith(landed_csv.SALES_FILE_PREFIX))
+
+
+def _checked_sales(store: Warehouse, sales_files: DataFrame, strict: bool = True) -> DataFrame:
     checked = landed_csv.sales_records(landed_csv.landed_records(sales_files), strict)
     return _materialize(store, "sales-records", checked)
 
@@ -155,12 +160,12 @@ def load_sales_files(store: Warehouse, files: DataFrame) -> DataFrame:
     taken from the earliest file and line. Returns the appended rows. A rerun
     appends nothing, because every returned id is then in the fact.
     """
-    checked = _checked_sales(store, files)
+    checked = _checked_sales(store, _sales_files(files))
     good = checked.filter(F.col("reason").isNull())
     store.publish("staging", "stg_sales_raw", good.select(*STG_SALES_RAW.fieldNames()))
     quarantine(store, checked.filter(F.col("reason").isNotNull()))
     candidates = _materialize(store, "sales-candidates", earliest_per_sales_id(good).select(*FACT_COLUMNS))
-    new = not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id", candidates.count())
+    new = not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id")
     appended = _materialize(store, "sales-to-append", new)
     store.append("core", "fact_sales", appended)
     return appended
@@ -170,7 +175,7 @@ def reject_bad_records(store: Warehouse, files: DataFrame) -> DataFrame:
     """Quarantine every landed product or sales record that cannot load; return them."""
     rejected = _materialize(store, "rejected", landed_csv.rejected_records(landed_csv.landed_records(files)))
     quarantine(store, rejected)
-    return rejected
+    return rejected.drop("file_id")
 
 
 # -- staging to fact -----------------------------------------------------------
@@ -191,7 +196,7 @@ def fact_append_idempotent(store: Warehouse) -> DataFrame:
     A rerun right after appends nothing.
     """
     unique = _materialize(store, "staged-unique", unique_staged_sales(store.table("staging", "stg_sales_raw")))
-    new = not_yet_held(unique, store.table("core", "fact_sales"), "sales_id", unique.count())
+    new = not_yet_held(unique, store.table("core", "fact_sales"), "sales_id")
     batch = _materialize(store, "fact-append", new)
     store.append("core", "fact_sales", batch)
     return batch

@@ -84,7 +84,7 @@ def latest_record_per_id(records: DataFrame, responses: DataFrame) -> DataFrame:
     return keyed.unionByName(records.filter(F.col("id").isNull()))
 
 
-def ingest_products_api(store: Warehouse, responses: DataFrame, one_record_per_id: bool = False) -> DataFrame:
+def ingest_products_api(store: Warehouse, responses: DataFrame, one_record_per_id: bool = True) -> DataFrame:
     """Replay the API attempts, land the products as CSV, stage them as gzip, refill staging.
 
     Endpoint outcomes go to ``staging.api_fetch_log``. Records of endpoints
@@ -127,7 +127,7 @@ def ingest_products_live(
     base_url: str,
     transport: Transport | None = None,
     sleep: Callable[[float], None] = time.sleep,
-    one_record_per_id: bool = False,
+    one_record_per_id: bool = True,
 ) -> DataFrame:
     """Fetch product pages on the executors, then ingest them like recorded attempts.
 
@@ -147,7 +147,7 @@ def run_elt(
     landed_files: DataFrame,
     run_time: _dt.datetime | None = None,
     strict: bool = True,
-    one_record_per_id: bool = False,
+    one_record_per_id: bool = True,
 ) -> DataFrame:
     """Fetch, stage and merge products, load sales, append to the fact, publish views, check.
 

@@ -34,6 +34,9 @@ from tillroll.session import new_run_dir
 log = logging.getLogger(__name__)
 
 LAYERS = ("staging", "core", "analytics")
+# Name endings of an adopted table's own data and of the rows appended to it.
+ADOPTED = "__adopted"
+ADDED = "__added"
 
 
 def _plain_path(path: str) -> str:
@@ -148,6 +151,7 @@ class Warehouse:
 
     def _point_to(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
         name = self.name(layer, table)
+        self._forget_added(layer, table)
         if self.exists(layer, table):
             current = self.table(layer, table).schema
             if [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]:
@@ -162,6 +166,7 @@ class Warehouse:
         path = self._new_version_dir(layer, table)
         self.spark.createDataFrame([], schema).write.parquet(path)
         name = self.name(layer, table)
+        self._forget_added(layer, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
         log.info("reset %s to an empty table", name)
@@ -176,25 +181,59 @@ class Warehouse:
         return self.table(layer, table)
 
     def adopt(self, layer: str, table: str, path: str, schema: T.StructType) -> DataFrame:
-        """Register Parquet data at ``path`` as the table's current version, in place."""
+        """Register Parquet data at ``path`` as the table's current version, in place.
+
+        Rows that this store appended to it in an earlier session are read with it.
+        """
         name = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._drop(layer, table)
         self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+        if self.exists(layer, table + ADDED):
+            self._read_with_added(layer, table)
         return self.table(layer, table)
 
+    def _is_view(self, layer: str, table: str) -> bool:
+        return self.exists(layer, table) and self.spark.catalog.getTable(
+            f"{self.database(layer)}.{table}").tableType == "VIEW"
+
+    def _drop(self, layer: str, table: str) -> None:
+        kind = "VIEW" if self._is_view(layer, table) else "TABLE"
+        self.spark.sql(f"DROP {kind} IF EXISTS {self.name(layer, table)}")
+
+    def _forget_added(self, layer: str, table: str) -> None:
+        """Before a whole new version: start without the rows appended to the adopted one."""
+        if self._is_view(layer, table):
+            added = table + ADDED
+            schema = self.table(layer, added).schema
+            self._drop(layer, table)
+            self.create_or_replace_table(layer, added, schema)
+
+    def _read_with_added(self, layer: str, table: str) -> None:
+        """Make ``table`` a view of its adopted data and the rows this store appends."""
+        path, schema = self.location(layer, table), self.table(layer, table).schema
+        adopted = self.name(layer, table + ADOPTED)
+        self.spark.sql(f"DROP TABLE IF EXISTS {adopted}")
+        self.spark.sql(f"CREATE TABLE {adopted} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+        if not self.exists(layer, table + ADDED):
+            self.create_or_replace_table(layer, table + ADDED, schema)
+        self._drop(layer, table)
+        self.spark.sql(f"CREATE VIEW {self.name(layer, table)} AS SELECT * FROM {adopted} "
+                       f"UNION ALL SELECT * FROM {self.name(layer, table + ADDED)}")
+
     def owns(self, layer: str, table: str) -> bool:
-        """Whether the table's current version lies under this store's root."""
-        return _plain_path(self.location(layer, table)).startswith(_plain_path(self.root) + "/")
+        """Whether appends to the table go to data under this store's root."""
+        return self._is_view(layer, table) or _plain_path(self.location(layer, table)).startswith(_plain_path(self.root) + "/")
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Append ``df`` (columns by name) to the table's current version.
 
-        An adopted table is first copied into the store, so appends never
-        touch data the store does not own.
+        Rows for an adopted table go to a table of their own, which is read
+        together with it, so appends neither touch nor copy data that the store
+        does not own.
         """
         if not self.owns(layer, table):
-            self.publish(layer, table, self.table(layer, table))
-        name = self.name(layer, table)
+            self._read_with_added(layer, table)
+        name = self.name(layer, table + ADDED if self._is_view(layer, table) else table)
         columns = self.table(layer, table).columns
         df.select(*columns).write.insertInto(name)
         self.spark.sql(f"REFRESH TABLE {name}")

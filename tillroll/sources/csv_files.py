@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.numbers import to_decimal_number, to_whole_number
 from tillroll.functions.times import strict_timestamp_text
+from tillroll.session import new_run_dir
 from tillroll.sources.landed_csv import landed_records
 
 log = logging.getLogger(__name__)
@@ -105,18 +106,22 @@ def stage_gzip(df: DataFrame, stage: str, name: str) -> DataFrame:
     return read_csv_folder(df.sparkSession, target, df.schema)
 
 
+COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
 def file_headers(files: DataFrame) -> DataFrame:
     """Each file's column names from its first line (byte-order mark and quotes removed)."""
     first = F.substring_index(F.col("content"), "\n", 1)
     clean = F.regexp_replace(F.regexp_replace(first, "^\ufeff", ""), "\r$", "")
-    names = F.transform(F.split(clean, ","), lambda n: F.regexp_replace(F.trim(n), '^"|"$', ""))
+    names = F.transform(F.split(clean, COMMA_OUTSIDE_QUOTES), lambda n: F.regexp_replace(F.trim(n), '^"|"$', ""))
     return files.select("file_id", names.alias("header"))
 
 
 def infer_column_types(records: DataFrame, names: list[str]) -> DataFrame:
     """Type named fields of header-CSV records, inferring each column's type from its values.
 
-    ``records`` holds a ``row`` map from column name to text per record. A
+    ``records`` holds a ``row`` map from column name to text per record, and the
+    text of records without one in ``_corrupt_record``. A
     column becomes ``bigint`` when every non-null value is a whole number,
     ``double`` when every value is a decimal number, ``timestamp_ntz`` when
     every value is a 'YYYY-MM-DD HH:MM:SS' time, and stays ``string``
@@ -143,24 +148,28 @@ def infer_column_types(records: DataFrame, names: list[str]) -> DataFrame:
             typed.append(strict_timestamp_text(v).alias(name))
         else:
             typed.append(v.alias(name))
-    return records.select("file_name", "line_no", *typed)
+    return records.select("file_name", "line_no", *typed, "_corrupt_record")
 
 
-def csv_scan_inferred(files: DataFrame, prefix: str) -> DataFrame:
+def csv_scan_inferred(files: DataFrame, prefix: str = "") -> DataFrame:
     """Read the landed files whose name starts with ``prefix`` by column name, types inferred.
 
     Each record's fields are bound to the names in its own file's header, so
-    files with columns in different orders line up. Records whose field count
-    differs from their header's are left out. Columns are the names of all
-    headers, in order of first appearance.
+    files with columns in different orders line up. A record whose field count
+    differs from its header's has null in all columns and its whole text in
+    ``_corrupt_record``. Columns are the names of all headers, in order of first
+    appearance by file.
     """
     chosen = files.filter(F.col("file_name").startswith(prefix))
     headers = file_headers(chosen)
-    names: list[str] = []
-    for row in headers.select("header").distinct().collect():
-        names += [n for n in row["header"] if n not in names]
-    records = landed_records(chosen).join(headers, "file_id")
-    shaped = records.filter(F.size("fields") == F.size("header")).select(
-        "file_name", "line_no", F.map_from_arrays("header", "fields").alias("row")
-    )
-    return infer_column_types(shaped, names)
+    # One row per different column name reaches the driver, however many files there are.
+    first = headers.select("file_id", F.posexplode("header").alias("place", "name")).groupBy("name").agg(
+        F.min(F.struct("file_id", "place")).alias("first"))
+    names = [row["name"] for row in first.orderBy("first", "name").collect()]
+    fits = F.size("fields") == F.size("header")
+    path = new_run_dir(files.sparkSession, "csv-scan")
+    landed_records(chosen).join(headers, "file_id").select(
+        "file_name", "line_no", F.when(fits, F.map_from_arrays("header", "fields")).alias("row"),
+        F.when(~fits, F.col("raw_text")).alias("_corrupt_record"),
+    ).write.parquet(path)
+    return infer_column_types(files.sparkSession.read.parquet(path), names)

@@ -15,6 +15,7 @@ raising ``OSError`` for a network error. The default uses ``urllib``.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -59,7 +60,7 @@ def fetch_with_retry(
         try:
             status, body = transport(url, TIMEOUT_SEC)
             attempts.append((attempt, sent, status, None, body))
-        except OSError as exc:
+        except (OSError, http.client.HTTPException) as exc:
             status = None
             attempts.append((attempt, sent, None, str(exc) or type(exc).__name__, None))
         if status is not None and status not in RETRYABLE_STATUSES:

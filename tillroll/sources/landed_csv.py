@@ -190,7 +190,7 @@ def product_records(records: DataFrame) -> DataFrame:
     """Product-file records with typed values and ``reason`` (null for a good record)."""
     f = _fields(PRODUCT_FIELDS)
     rating = parse_rating(f["rating"])
-    return records.filter(F.col("file_name").startswith(PRODUCT_FILE_PREFIX)).select(
+    return records.select(
         *FILE_COLUMNS, "line_no", "raw_text",
         to_whole_number(f["id"]).alias("id"),
         f["title"].alias("title"),
@@ -208,7 +208,7 @@ def product_records(records: DataFrame) -> DataFrame:
 def sales_records(records: DataFrame, strict: bool = True) -> DataFrame:
     """Sales-file records with typed values and ``reason`` (null for a good record)."""
     f = _fields(SALES_FIELDS)
-    return records.filter(F.col("file_name").startswith(SALES_FILE_PREFIX)).select(
+    return records.select(
         *FILE_COLUMNS, "line_no", "raw_text",
         f["sales_id"].alias("sales_id"),
         to_whole_number(f["product_id"]).alias("product_id"),
@@ -230,7 +230,7 @@ def record_reasons(records: DataFrame) -> DataFrame:
     is_product = F.col("file_name").startswith(PRODUCT_FILE_PREFIX)
     is_sales = F.col("file_name").startswith(SALES_FILE_PREFIX)
     return records.filter(is_product | is_sales).select(
-        "file_name", "line_no", "raw_text",
+        "file_id", "file_name", "line_no", "raw_text",
         F.when(is_product, product_reason()).otherwise(sales_reason()).alias("reason"),
     )
 

@@ -47,7 +47,7 @@ def load_batch(store: Warehouse, files: DataFrame) -> None:
     earliest_per_sales_id(good).select(*FACT_COLUMNS).write.parquet(candidates_path)
     candidates = spark.read.parquet(candidates_path)
     new_path = store.scratch_dir("stream-sales-new")
-    not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id", candidates.count()).write.parquet(new_path)
+    not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id").write.parquet(new_path)
     new = spark.read.parquet(new_path)
     # The log is written before the fact, each skipping what it holds, so a
     # replay after a stop between the two writes completes both exactly once.
