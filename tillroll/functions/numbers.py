@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 MONEY_TYPE = "decimal(38,6)"
 
 # Text of a whole number with an optional minus sign.
-WHOLE_TEXT = r"^-?[0-9]+$"
+WHOLE_TEXT = r"^-?[0-9]+\z"
 # Text of a decimal number: optional minus sign, digits with an optional
 # fraction, or a fraction alone.
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Number text as it appears inside JSON values, exponent allowed.
-JSON_NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+JSON_NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 
 def to_whole_number(text: Column) -> Column:

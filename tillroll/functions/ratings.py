@@ -22,12 +22,14 @@ def parse_rating(text: Column) -> Column:
       must be whole, else null. A missing key, a null value or a value of
       another kind gives null.
     * Null or empty text gives null fields and ``valid`` true.
-    * Text that is not such an object (junk, a bare ``None``) gives null fields
+    * Text that is not one such object (junk, also after an object, or a bare ``None``) gives null fields
       and ``valid`` false.
     """
     options = {"allowSingleQuotes": "true"}
     fields = F.from_json(text, "rate string, count string", options)
-    is_object = F.json_object_keys(text).isNotNull()
+    # With a second value after it in one array, the text has to be a single value on its own.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", options)) == 2
+    is_object = F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
     empty = text.isNull() | (text == F.lit(""))
     rate = to_double_number(fields.getField("rate"))
     count = whole_from_number_text(fields.getField("count"))

@@ -119,7 +119,7 @@ def approx_distinct_customers_by_category(fact: DataFrame, dim: DataFrame) -> Da
     final aggregation, so the shuffle carries sketches, not customers.
     """
     return _customers_with_category(fact, dim).groupBy("category").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("cust_id", HLL_LG_K)).cast("double").alias("customers_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("c"), "cust_id"), HLL_LG_K)).cast("double").alias("customers_est")
     )
 
 

@@ -24,8 +24,9 @@ RESULT_TABLE = "query_audit_totals"
 
 
 def row_key(df: DataFrame) -> Column:
-    """A fixed-size key identifying a whole row."""
-    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    """A fixed-size key identifying a whole row, to the microsecond and in any session time zone."""
+    exact = [F.unix_micros(name).alias(name) if kind == "timestamp" else F.col(name) for name, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
 
 
 def query_audit_totals(log_rows: DataFrame, role: str = DEFAULT_ROLE) -> DataFrame:
