@@ -1,12 +1,9 @@
 """Joins of the star schema.
 
-Rows whose join key is null can never match. In an outer join Spark would
-still shuffle them, and since every null hashes to the same partition, a table
-with many null keys would pile them onto one task. The outer joins here split
-null-key rows off before the join and add them back afterwards, so the shuffle
-only carries rows that can match. Skew on a non-null key (one product with a
-large share of sales) is left to adaptive execution, which splits oversized
-join partitions at run time.
+Each side is read once. Skew on a key (one product with a large share of sales,
+or many rows without a product) is left to adaptive execution, which broadcasts
+a small side and splits oversized join partitions at run time; it can do so for
+left and anti-joins, but not for full outer joins.
 """
 
 from __future__ import annotations
@@ -19,22 +16,6 @@ from pyspark.sql import functions as F
 FACT_COLUMNS = ["sales_id", "product_id", "qty", "unit_price", "total_amt", "transaction_date", "cust_id"]
 
 
-def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)``, with null-key rows kept out of the shuffle.
-
-    ``right`` must carry ``key`` and the columns to attach; rows of ``left``
-    with a null key get nulls for them. The null-key rows are a second scan
-    with an ``IS NULL`` filter that reaches Parquet, whose row-group null
-    counts let it skip every group without a null key.
-    """
-    attached = [c for c in right.columns if c != key]
-    keyed = left.filter(F.col(key).isNotNull()).join(right.filter(F.col(key).isNotNull()), key, "left")
-    keyless = left.filter(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in attached]
-    )
-    return keyed.unionByName(keyless)
-
-
 def star_join(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Each sale paired with each dimension row of the same non-null product id.
 
@@ -51,7 +32,7 @@ def price_lookup_join(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Each sale with the catalogue price of its product; unknown products give null."""
     prices = dim.select("product_id", F.col("price").alias("catalogue_price"))
     sales = fact.select("sales_id", "product_id", "unit_price")
-    return left_join_skipping_null_keys(sales, prices, "product_id").select(
+    return sales.join(prices, "product_id", "left").select(
         "sales_id", "product_id", "unit_price", "catalogue_price"
     )
 
@@ -81,41 +62,18 @@ def merge_match_join(source: DataFrame, target: DataFrame, target_columns: Seque
     ``insert`` rows).
     """
     extra = list(target_columns)
+    out = ["product_id", "branch", "source_title", "target_title", *extra]
     src = source.distinct().select(F.col("id").alias("product_id"), F.col("title").alias("source_title"))
     tgt = target.select("product_id", F.col("title").alias("target_title"), *extra)
-    keyed_src = src.filter(F.col("product_id").isNotNull())
-    keyed_tgt = tgt.filter(F.col("product_id").isNotNull())
-    # Inner and anti-joins instead of one full outer join: adaptive execution
-    # can split a hot key in these, but not in a full outer join.
-    out = ["product_id", "branch", "source_title", "target_title", *extra]
-    matched = keyed_src.join(keyed_tgt, "product_id", "inner").select(
-        "product_id", F.lit("matched").alias("branch"), "source_title", "target_title", *extra
-    )
-    held = keyed_tgt.select("product_id").join(keyed_src.select("product_id"), "product_id", "left_semi").distinct()
-    source_only = keyed_src.join(held, "product_id", "left_anti").select(
-        "product_id",
-        F.lit("insert").alias("branch"),
-        "source_title",
-        F.lit(None).cast("string").alias("target_title"),
-        *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in extra],
-    )
-    target_only = keyed_tgt.join(keyed_src.select("product_id").distinct(), "product_id", "left_anti").select(
-        "product_id", F.lit("keep").alias("branch"), F.lit(None).cast("string").alias("source_title"),
-        "target_title", *extra,
-    )
-    paired = matched.unionByName(source_only).unionByName(target_only)
-    source_nulls = src.filter(F.col("product_id").isNull()).select(
-        "product_id",
-        F.lit("insert").alias("branch"),
-        "source_title",
-        F.lit(None).cast("string").alias("target_title"),
-        *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in extra],
+    branch = F.when(F.col("_held"), "matched").otherwise("insert").alias("branch")
+    from_source = src.join(tgt.withColumn("_held", F.lit(True)), "product_id", "left").select(
+        "product_id", branch, "source_title", "target_title", *extra
     )
-    target_nulls = tgt.filter(F.col("product_id").isNull()).select(
+    target_only = tgt.join(source.select(F.col("id").alias("product_id")), "product_id", "left_anti").select(
         "product_id", F.lit("keep").alias("branch"), F.lit(None).cast("string").alias("source_title"),
         "target_title", *extra,
     )
-    return paired.unionByName(source_nulls).unionByName(target_nulls).select(*out)
+    return from_source.unionByName(target_only).select(*out)
 
 
 # DuckDB reference SQL for merge_match_join over the stored tables.

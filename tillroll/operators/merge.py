@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ratings import parse_rating
@@ -47,18 +47,17 @@ def _ts(value: _dt.datetime | str) -> Column:
 def checked_unique_key(df: DataFrame, key: str, columns: list[str], what: str) -> DataFrame:
     """One row per non-null ``key``; fails the job if two different rows share a key.
 
-    Exact repeats collapse. The check compares the smallest and largest row of
-    each key, both partial aggregates, so a hot key is combined map-side. The
-    key column itself is computed through the check, so the check cannot be
-    pruned away from any plan that uses the result.
+    Exact repeats collapse first, so a key that is left with more than one row
+    has different ones. The key column itself is computed through the check,
+    so the check cannot be pruned away from any plan that uses the result.
     """
-    row = F.struct(*[F.col(c) for c in columns])
-    grouped = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    rows = df.filter(F.col(key).isNotNull()).select(key, *columns).distinct()
+    counted = rows.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
     checked_key = F.when(
-        ~F.col("_lo").eqNullSafe(F.col("_hi")),
+        F.col("_rows") > 1,
         F.raise_error(F.concat(F.lit(f"{what}: different rows share the key "), F.col(key).cast("string"))),
     ).otherwise(F.col(key))
-    return grouped.select(checked_key.cast(df.schema[key].dataType).alias(key), *[F.col("_lo").getField(c).alias(c) for c in columns])
+    return counted.select(checked_key.cast(df.schema[key].dataType).alias(key), *columns)
 
 
 def merge_products(staged: DataFrame, dim: DataFrame, run_time: _dt.datetime | str) -> DataFrame:
