@@ -54,13 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` (the folder a cluster names for all
-    executors). When it is unset, as in local runs and tests, a folder under
+    executors); without it a cluster session is refused. In local runs a folder under
     the session's warehouse directory is registered as the checkpoint folder,
     so that later ``DataFrame.checkpoint()`` calls use the same place.
     """
     sc = spark.sparkContext
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         conf_dir = warehouse.rstrip("/") + "/_tillroll_shared"
     if not sc.getCheckpointDir():
