@@ -15,7 +15,7 @@ import pytest
 from tillroll.session import build_session
 
 TABLES = ("fact_sales", "stg_sales_raw", "dim_products", "stg_products_raw", "landed_files",
-          "api_responses", "query_history")
+          "api_responses", "query_history", "sales_load_log")
 
 
 def data_dir(scale: str) -> str:

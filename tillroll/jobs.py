@@ -22,6 +22,7 @@ from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import FACT_SALES, LANDED_FILES, QUERY_HISTORY, STG_PRODUCTS_RAW, TABLE_SCHEMAS
 from tillroll.session import utc_now
 from tillroll.sources import api, csv_files, fallback, landed_csv
+from tillroll.sources.http_fetch import Transport
 from tillroll.sources.tables import TableSet, read_table, table_path
 from tillroll.streaming import monthly_units as monthly_units_stream
 from tillroll.streaming import query_audit as query_audit_stream
@@ -509,8 +510,49 @@ def query_with_fallback(spark: SparkSession, folder: str, category: str = DEFAUL
     )
 
 
+# The dashboard's panels: the name of each one's snapshot, and its live query.
+DASHBOARD_PANELS = {
+    "product_cat": distinct_categories,
+    "vw_sales_by_prod_ctgry": top_products_by_category,
+    "vw_month_to_month_revenue": month_over_month,
+    "query_history": query_audit,
+}
+
+
+def offline_dashboard(spark: SparkSession, folder: str, online: bool = False) -> DataFrame:
+    """Save every dashboard panel as a CSV snapshot, then serve all panels in one table.
+
+    Each panel comes from its live query if ``online`` and it runs, else from
+    its snapshot; ``panel`` names it, and columns it lacks are null.
+    """
+    store = Warehouse.for_run(spark, "offline-dashboard")
+    served = None
+    for name, job in DASHBOARD_PANELS.items():
+        live = job(spark, folder)
+        snapshot = f"{store.root}/snapshots/{name}"
+        csv_files.write_csv_folder(live, snapshot)
+        panel = fallback.query_with_fallback(spark, (lambda live=live: live) if online else None, snapshot, live.schema)
+        panel = panel.withColumn("panel", F.lit(name))
+        served = panel if served is None else served.unionByName(panel, allowMissingColumns=True)
+    return served.select("panel", *[c for c in served.columns if c != "panel"])
+
+
+def ingest_products_live(spark: SparkSession, folder: str, base_url: str, transport: Transport | None = None) -> DataFrame:
+    """Fetch anew every product page that the recorded attempts name, then land and stage the products."""
+    store = Warehouse.for_run(spark, "ingest-live")
+    store.create_layers()
+    endpoints = _tables(spark, folder).api_responses.select("endpoint").distinct()
+    return pipeline.ingest_products_live(store, endpoints, base_url, transport)
+
+
 # -- data quality --------------------------------------------------------------
 
+def late_sales_by_load(spark: SparkSession, folder: str, days: int = quality.LATE_DAYS) -> DataFrame:
+    """Per load batch, the sales that were more than ``days`` days old when loaded."""
+    return quality.late_sales_by_load(_tables(spark, folder).sales_load_log, days)
+
+
+
 def price_drift_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: sales sold at a price other than the current catalogue price."""
     t = _tables(spark, folder)

@@ -119,3 +119,31 @@ SELECT sales_month, customers, returning_next_month,
        CAST((returning_next_month * 20000 + customers) // (2 * customers) AS DOUBLE) / 100 AS return_pct
 FROM counts
 """
+
+
+# The oldest that a sale can be, in days, when its batch is made; older ones came late.
+LATE_DAYS = 180
+
+
+def late_sales_by_load(load_log: DataFrame, days: int = LATE_DAYS) -> DataFrame:
+    """Per load: its rows, those older than ``days`` times 24 hours, their months and the oldest.
+
+    Shows how far back the monthly totals must accept late data.
+    """
+    late = F.when(F.col("transaction_date") < F.col("loaded_at") - F.make_dt_interval(F.lit(days)), F.col("transaction_date"))
+    return load_log.select("load_id", "loaded_at", late.alias("late")).groupBy("load_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("sales_rows"),
+        F.count("late").alias("late_rows"),
+        F.count_distinct(month_start(F.col("late"))).alias("late_months"),
+        F.min("late").alias("oldest_late_sale"),
+    )
+
+
+LATE_SALES_BY_LOAD_SQL = """
+WITH log AS (
+  SELECT *, CASE WHEN transaction_date < loaded_at - INTERVAL 180 DAY THEN transaction_date END AS late FROM sales_load_log
+)
+SELECT load_id, loaded_at, count(*) AS sales_rows, count(late) AS late_rows,
+       count(DISTINCT date_trunc('month', late)) AS late_months, min(late) AS oldest_late_sale
+FROM log GROUP BY load_id, loaded_at
+"""
