@@ -20,12 +20,6 @@ STG_SALES_RAW = T.StructType([
     for f in FACT_SALES.fields
 ])
 
-# The sales CSV file as written by the generator: column 6 is called sale_date.
-SALES_CSV = T.StructType([
-    f if f.name != "transaction_date" else T.StructField("sale_date", T.StringType())
-    for f in FACT_SALES.fields
-])
-
 DIM_PRODUCTS = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -82,34 +76,6 @@ QUERY_HISTORY = T.StructType([
     T.StructField("rows_produced", T.LongType()),
 ])
 
-RATING = T.StructType([
-    T.StructField("rate", T.DoubleType()),
-    T.StructField("count", T.LongType()),
-])
-
-# A product record of the API payload, with its nested rating.
-API_PRODUCT = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("image", T.StringType()),
-    T.StructField("rating", RATING),
-])
-
-# A staged product with the rating flattened, as loaded from a product CSV file.
-STAGED_PRODUCT_ROW = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("image", T.StringType()),
-    T.StructField("rating_rate", T.DoubleType()),
-    T.StructField("rating_count", T.LongType()),
-])
-
 QUARANTINE = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
