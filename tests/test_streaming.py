@@ -91,6 +91,8 @@ def test_a_replayed_sales_batch_changes_nothing(spark):
     again = [store.table(layer, t).count() for layer, t in
              (("core", "fact_sales"), ("staging", QUARANTINE_TABLE), ("staging", APPENDED_TABLE))]
     assert counts == again and counts[2] > 0
+    # Intermediate results of finished batches are gone.
+    assert not os.listdir(f"{store.root.removeprefix('file:')}/_scratch")
 
 
 def test_a_batch_replayed_after_a_partial_write_completes_once(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from conftest import assert_same_rows, spark_rows
@@ -56,3 +57,15 @@ def test_stores_in_one_session_do_not_share_tables(spark):
     b = Warehouse.for_run(spark, "test-iso-b")
     a.publish("core", "t", spark.createDataFrame([(1, "a")], SCHEMA))
     assert a.exists("core", "t") and not b.exists("core", "t")
+
+
+def test_intermediate_results_go_after_a_failure_too_and_others_stay(spark):
+    store = Warehouse.for_run(spark, "test-scratch")
+    other = store.scratch_dir("other")
+    rows = spark.createDataFrame([(1, "a")], SCHEMA)
+    rows.write.parquet(other)
+    with pytest.raises(RuntimeError, match="stopped"):
+        with store.scratch() as keep:
+            assert_same_rows(spark_rows(keep("part", rows)), [(1, "a")])
+            raise RuntimeError("stopped")
+    assert os.listdir(os.path.dirname(other.removeprefix("file:"))) == [os.path.basename(other)]

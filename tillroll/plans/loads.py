@@ -4,6 +4,7 @@ Each load parses its files once and writes the checked records to a scratch
 folder of the table store; everything after (staging rows, quarantine, the
 rows returned) reads that one materialized result, so a retry or a second
 action never re-parses or re-evaluates against a table that has since changed.
+Folders that no returned rows read are removed when the load is done.
 Appends go through Spark's commit protocol, so a failing load appends nothing.
 """
 
@@ -63,7 +64,8 @@ def quarantine(store: Warehouse, rejected: DataFrame) -> None:
     _ensure_table(store, "staging", QUARANTINE_TABLE, QUARANTINE)
     batch = rejected.select(*QUARANTINE.fieldNames())
     new = not_yet_held(batch, store.table("staging", QUARANTINE_TABLE), ["file_id", "line_no"])
-    store.append("staging", QUARANTINE_TABLE, _materialize(store, "quarantine", new))
+    with store.scratch() as keep:
+        store.append("staging", QUARANTINE_TABLE, keep("quarantine", new))
 
 
 def _files_named(files: DataFrame, file_name: str) -> DataFrame | None:
@@ -164,9 +166,10 @@ def load_sales_files(store: Warehouse, files: DataFrame) -> DataFrame:
     good = checked.filter(F.col("reason").isNull())
     store.publish("staging", "stg_sales_raw", good.select(*STG_SALES_RAW.fieldNames()))
     quarantine(store, checked.filter(F.col("reason").isNotNull()))
-    candidates = _materialize(store, "sales-candidates", earliest_per_sales_id(good).select(*FACT_COLUMNS))
-    new = not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id")
-    appended = _materialize(store, "sales-to-append", new)
+    with store.scratch() as keep:
+        candidates = keep("sales-candidates", earliest_per_sales_id(good).select(*FACT_COLUMNS))
+        new = not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id")
+        appended = _materialize(store, "sales-to-append", new)
     store.append("core", "fact_sales", appended)
     return appended
 
@@ -195,9 +198,10 @@ def fact_append_idempotent(store: Warehouse) -> DataFrame:
 
     A rerun right after appends nothing.
     """
-    unique = _materialize(store, "staged-unique", unique_staged_sales(store.table("staging", "stg_sales_raw")))
-    new = not_yet_held(unique, store.table("core", "fact_sales"), "sales_id")
-    batch = _materialize(store, "fact-append", new)
+    with store.scratch() as keep:
+        unique = keep("staged-unique", unique_staged_sales(store.table("staging", "stg_sales_raw")))
+        new = not_yet_held(unique, store.table("core", "fact_sales"), "sales_id")
+        batch = _materialize(store, "fact-append", new)
     store.append("core", "fact_sales", batch)
     return batch
 

@@ -22,9 +22,11 @@ two concurrent publishes of one table both succeed and the later one wins.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import logging
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -247,6 +249,28 @@ class Warehouse:
         """A fresh folder under the store's root for intermediate results."""
         return f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:10]}"
 
+    @contextlib.contextmanager
+    def scratch(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """Intermediate results that last as long as a ``with`` block.
+
+        The block gets a function of a label and a DataFrame, which writes the
+        rows to a new folder and reads them back. Those folders are removed at
+        the end of the block, so no DataFrame that reads them may leave it.
+        """
+        made: list[str] = []
+
+        def keep(label: str, df: DataFrame) -> DataFrame:
+            made.append(self.scratch_dir(label))
+            df.write.parquet(made[-1])
+            return self.spark.read.parquet(made[-1])
+
+        try:
+            yield keep
+        finally:
+            for path in made:
+                fs, folder = self._fs(path)
+                fs.delete(folder, True)
+
 
 # DuckDB reference SQL: product staging reset to empty keeps only its columns.
 CREATE_OR_REPLACE_TABLE_SQL = "SELECT * FROM stg_products_raw WHERE false"

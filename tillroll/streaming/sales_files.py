@@ -33,28 +33,20 @@ def _ensure(store: Warehouse, layer: str, table: str, schema) -> None:
 
 def load_batch(store: Warehouse, files: DataFrame) -> None:
     """Load one batch of landed files into the fact and the quarantine table."""
-    spark = store.spark
     sales_files = files.filter(F.col("file_name").startswith(landed_csv.SALES_FILE_PREFIX))
-    path = store.scratch_dir("stream-sales-records")
-    landed_csv.sales_records(landed_csv.landed_records(sales_files)).write.parquet(path)
-    checked = spark.read.parquet(path)
-
-    quarantine(store, checked.filter(F.col("reason").isNotNull()))
-
     _ensure(store, "staging", APPENDED_TABLE, FACT_SALES)
-    good = checked.filter(F.col("reason").isNull())
-    candidates_path = store.scratch_dir("stream-sales-candidates")
-    earliest_per_sales_id(good).select(*FACT_COLUMNS).write.parquet(candidates_path)
-    candidates = spark.read.parquet(candidates_path)
-    new_path = store.scratch_dir("stream-sales-new")
-    not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id").write.parquet(new_path)
-    new = spark.read.parquet(new_path)
-    # The log is written before the fact, each skipping what it holds, so a
-    # replay after a stop between the two writes completes both exactly once.
-    log_path = store.scratch_dir("stream-sales-log")
-    not_yet_held(new, store.table("staging", APPENDED_TABLE), "sales_id").write.parquet(log_path)
-    store.append("staging", APPENDED_TABLE, spark.read.parquet(log_path))
-    store.append("core", "fact_sales", new)
+    with store.scratch() as keep:
+        checked = keep("stream-sales-records", landed_csv.sales_records(landed_csv.landed_records(sales_files)))
+        quarantine(store, checked.filter(F.col("reason").isNotNull()))
+
+        good = checked.filter(F.col("reason").isNull())
+        candidates = keep("stream-sales-candidates", earliest_per_sales_id(good).select(*FACT_COLUMNS))
+        new = keep("stream-sales-new", not_yet_held(candidates, store.table("core", "fact_sales"), "sales_id"))
+        # The log is written before the fact, each skipping what it holds, so a
+        # replay after a stop between the two writes completes both exactly once.
+        unlogged = not_yet_held(new, store.table("staging", APPENDED_TABLE), "sales_id")
+        store.append("staging", APPENDED_TABLE, keep("stream-sales-log", unlogged))
+        store.append("core", "fact_sales", new)
 
 
 def start_sales_files(
