@@ -1,9 +1,12 @@
 """Language-model scores from a hashed maximum-entropy model with word classes.
 
 The chance of a word is the chance of its class given the words before it, times
-its share of that class. The first is a softmax over hashed n-gram and skip
-features, trained by gradient steps that run in every task and are averaged
-after each pass over the corpus. The second comes from exact counts of all words.
+its chance within that class given the same words. Both are softmaxes over hashed
+n-gram and skip features, trained by gradient steps that run in every task and are
+averaged after each pass over the corpus. The tables of features grow with the
+corpus. The softmax within a class is taken as choices down a binary tree of its
+words, and starts from their exact counts. Rare words share leaves of that tree,
+each about as common as a frequent word, and are told apart there by their counts.
 
 Counts of words frequent enough to be a fixed part of the corpus are broadcast:
 there can be at most ``FREQUENT`` of them. All other words are joined.
@@ -23,12 +26,15 @@ from tillroll.llm.tables import broadcast, keep
 from tillroll.llm.text import NOT_SPACE, Block, blocks, mix
 
 CLASSES = 32
-#: Buckets of each hashed feature.
-BUCKETS = 1 << 12
 FEATURES = 4
+#: Least and most buckets of each hashed feature of classes, and training tokens for each.
+CLASS_BUCKETS = (1 << 12, 1 << 16, 1 << 12)
+#: The same for the one table that all features of words share.
+WORD_BUCKETS = (1 << 18, 1 << 24, 1 << 5)
 FREQUENT = 1 << 21
 PASSES = 2
 RATE = 0.3
+WORD_RATE = 0.5
 #: Tokens of a gradient step.
 STEP_TOKENS = 1 << 15
 #: Sums of weights are cut to this size before taking their exponential.
@@ -39,6 +45,12 @@ SMOOTHING = 0.1
 END = np.uint64(0x243F6A8885A308D3)
 
 
+def buckets_for(tokens: int, limits: tuple[int, int, int]) -> int:
+    """A power of two that grows with the training tokens."""
+    least, most, each = limits
+    return min(most, max(least, 1 << (tokens // each).bit_length()))
+
+
 @dataclass
 class Tokens:
     """The words of a block, lower-cased, with an end after each text."""
@@ -64,26 +76,33 @@ class Tokens:
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
-    def features(self) -> np.ndarray:
-        """Rows of the weight table for each token: last word, last two, the one before last, last two classes."""
-        place = np.arange(len(self.words)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
-        one, two = np.zeros_like(self.words), np.zeros_like(self.words)
-        one[1:], two[2:] = self.words[:-1], self.words[:-2]
+    def _earlier(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the last token and of the one before it, 0 where the text has none."""
+        place = np.arange(len(values)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        one, two = np.zeros_like(values), np.zeros_like(values)
+        one[1:], two[2:] = values[:-1], values[:-2]
         one[place < 1], two[place < 2] = 0, 0
-        class_one, class_two = np.zeros_like(self.classes), np.zeros_like(self.classes)
-        class_one[1:], class_two[2:] = self.classes[:-1], self.classes[:-2]
-        class_one[place < 1], class_two[place < 2] = 0, 0
-        hashed = [mix(one), mix(one * np.uint64(3) + two), mix(two + np.uint64(1))]
-        return np.column_stack([*[(h % np.uint64(BUCKETS)).astype(np.int64) + i * BUCKETS for i, h in enumerate(hashed)],
-                                class_one * CLASSES + class_two + 3 * BUCKETS])
+        return one, two
+
+    def contexts(self) -> np.ndarray:
+        """Hashes of what stands before each token: last word, last two, the one before last."""
+        one, two = self._earlier(self.words)
+        return np.stack([mix(one), mix(one * np.uint64(3) + two), mix(two + np.uint64(1))])
+
+    def features(self, contexts: np.ndarray, buckets: int) -> np.ndarray:
+        """Rows of the class weights for each token: one for each context, and one for the last two classes."""
+        one, two = self._earlier(self.classes)
+        return np.column_stack([*[(h % np.uint64(buckets)).astype(np.int64) + i * buckets for i, h in enumerate(contexts)],
+                                one * CLASSES + two + 3 * buckets])
 
 
 class ClassModel:
     """Softmax over word classes: a bias each, and a weight for each feature bucket."""
 
-    def __init__(self, mass: np.ndarray):
+    def __init__(self, mass: np.ndarray, buckets: int):
+        self.buckets = buckets
         self.bias = np.log(mass / mass.sum()).astype(np.float32)
-        self.weights = np.zeros((3 * BUCKETS + CLASSES * CLASSES, CLASSES), np.float32)
+        self.weights = np.zeros((3 * buckets + CLASSES * CLASSES, CLASSES), np.float32)
 
     def _odds(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unscaled chances of each class, and their sum."""
@@ -99,9 +118,9 @@ class ClassModel:
         odds, total = self._odds(rows)
         return np.log(odds[np.arange(len(rows)), classes] / total)
 
-    def learn(self, tokens: Tokens, seen: np.ndarray) -> None:
+    def learn(self, tokens: Tokens, contexts: np.ndarray, seen: np.ndarray) -> None:
         """Gradient steps over the tokens; ``seen`` sums each row's squared gradients, to adapt its step."""
-        rows = tokens.features()
+        rows = tokens.features(contexts, self.buckets)
         for begin in range(0, len(rows), STEP_TOKENS):
             part, classes = rows[begin:begin + STEP_TOKENS], tokens.classes[begin:begin + STEP_TOKENS]
             error, total = self._odds(part)
@@ -109,14 +128,74 @@ class ClassModel:
             error[np.arange(len(part)), classes] -= 1
             by_class = np.ascontiguousarray(error.T)
             for feature in range(FEATURES):
-                bucket = part[:, feature] - feature * BUCKETS
-                at = np.flatnonzero(np.bincount(bucket))
-                slope = np.array([np.bincount(bucket, one)[at] for one in by_class], np.float32).T
-                at += feature * BUCKETS
+                bucket = part[:, feature] - feature * self.buckets
+                found = np.bincount(bucket) > 0
+                at, place = np.flatnonzero(found), (np.cumsum(found) - 1)[bucket]
+                slope = np.array([np.bincount(place, one) for one in by_class], np.float32).T
+                at += feature * self.buckets
                 seen[at] += (slope ** 2).mean(axis=1)
                 self.weights[at] -= RATE / FEATURES * slope / np.sqrt(seen[at] + 1)[:, None]
 
 
+class WordModel:
+    """Softmax over the words of each class, as choices down a binary tree.
+
+    Leaves are numbered by class. A node parts the leaves below its number from
+    the others, at about half of their mass, so common words take few choices.
+    Each choice has a bias from the masses and a weight for each hashed pair of
+    node and context; without weights a leaf's chance is its share of the class.
+    """
+
+    def __init__(self, classes: np.ndarray, mass: np.ndarray, buckets: int):
+        total, self.n = np.append(0.0, np.cumsum(mass)), len(mass)
+        self.weights = np.zeros(buckets, np.float32)
+        self.bias = np.zeros(self.n, np.float32)
+        #: The node after each choice, then the first node of each class; 0 at a leaf.
+        self.next = np.zeros(2 * self.n + CLASSES, np.int32)
+        every = np.arange(CLASSES)
+        begin, end, slot = np.searchsorted(classes, every), np.searchsorted(classes, every, "right"), 2 * self.n + every
+        while (parted := end - begin > 1).any():
+            begin, end, slot = begin[parted], end[parted], slot[parted]
+            node = np.clip(np.searchsorted(total, (total[begin] + total[end]) / 2), begin + 1, end - 1)
+            self.next[slot] = node
+            self.bias[node] = np.log((total[end] - total[node]) / (total[node] - total[begin]))
+            begin, end = np.append(begin, node), np.append(node, end)
+            slot = np.append(2 * node, 2 * node + 1)
+
+    def _choices(self, leaves: np.ndarray, classes: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level: tokens with a choice, its sign, their weights' buckets, and the signed log-odds."""
+        shift = np.uint64(65 - len(self.weights).bit_length())
+        at, node = np.arange(len(leaves)), self.next[2 * self.n + classes]
+        while (inner := node > 0).any():
+            at, node, leaves, contexts = at[inner], node[inner], leaves[inner], contexts[:, inner]
+            upper = leaves >= node
+            where = contexts ^ node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            where *= np.uint64(0xD6E8FEB86659FD93)
+            where = (where >> shift).astype(np.int64)
+            sign = np.where(upper, np.float32(1), np.float32(-1))
+            odds = self.bias[node] + self.weights[where].sum(axis=0)
+            yield at, sign, where, np.clip(odds * sign, -LARGEST, LARGEST)
+            node = self.next[2 * node + upper]
+
+    def log_chances(self, leaves: np.ndarray, classes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Logarithm of the chance of each token's leaf within its class."""
+        total = np.zeros(len(leaves))
+        for at, _, _, odds in self._choices(leaves, classes, contexts):
+            total[at] -= np.log1p(np.exp(-odds))
+        return total
+
+    def learn(self, leaves: np.ndarray, classes: np.ndarray, contexts: np.ndarray, seen: np.ndarray) -> None:
+        """Gradient steps as for classes; ``seen`` sums the sizes of each weight's gradients, to adapt its step."""
+        for begin in range(0, len(leaves), STEP_TOKENS):
+            part = slice(begin, begin + STEP_TOKENS)
+            for _, sign, where, odds in self._choices(leaves[part], classes[part], contexts[:, part]):
+                error = -sign / (1 + np.exp(odds))
+                size = np.abs(error)
+                for bucket in where:
+                    np.add.at(seen, bucket, size)
+                    np.add.at(self.weights, bucket, -WORD_RATE * error / (seen[bucket] + 1))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``(word, class, n)``: how often each word, by hash, occurs in all texts of ``docs(text)``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,73 +212,117 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.first("class").alias("class"), F.sum("n").alias("n"))
 
 
-def _train(docs: DataFrame, model: ClassModel) -> ClassModel:
-    """One pass: every task trains a copy on its texts; their weights are averaged by tokens seen."""
-    sent = broadcast(docs.sparkSession, model)
+def _train(docs: DataFrame, model: LanguageModel, with_words: bool) -> None:
+    """One pass: every task trains a copy on its texts, and the copies are averaged.
+
+    Class weights count by tokens seen, word weights by the size of their gradients,
+    as most pairs of words occur in few tasks. There is a task for each core, so what
+    is exchanged does not grow with the number of files.
+    """
+    spark = docs.sparkSession
+    sent = broadcast(spark, model)
     names = [f"w{i}" for i in range(CLASSES)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, total = sent(), 0
-        before = own.weights.copy()
-        seen = np.zeros(len(own.weights), np.float32)
+        classes, words = own.classes, own.within
+        before, words_before = classes.weights.copy(), words.weights
+        # A fresh array: numpy adds at places several times slower in one that was unpickled.
+        words.weights = words_before.astype(np.float32)
+        seen, words_seen = np.zeros(len(before), np.float32), np.zeros(len(words_before), np.float32)
         for batch in batches:
             for block in blocks(batch.column("text")):
                 tokens = Tokens.of(block)
-                own.learn(tokens, seen)
+                contexts = tokens.contexts()
+                classes.learn(tokens, contexts, seen)
+                if with_words:
+                    words.learn(own.leaves(tokens)[0], tokens.classes, contexts, words_seen)
                 total += len(tokens.words)
-        change = (own.weights - before) * np.float32(total)
-        moved = np.flatnonzero(change.any(axis=1))
-        yield pa.RecordBatch.from_pydict({
-            "at": pa.array(np.append(moved, -1), pa.int32()),
-            **{name: pa.array(np.append(change[moved, i], total), pa.float32()) for i, name in enumerate(names)}})
-
-    sums = docs.select("text").mapInArrow(learn, "at int, " + ", ".join(f"{n} float" for n in names)).groupBy("at").agg(
-        *[F.sum(name).alias(name) for name in names]).toArrow()
+        first = 0
+        for change in ((classes.weights - before) * np.float32(total), (words.weights - words_before) * words_seen, words_seen):
+            change = change.reshape(-1, CLASSES)
+            moved = np.flatnonzero(change.any(axis=1))
+            yield pa.RecordBatch.from_pydict({"at": pa.array(moved + first, pa.int32()), **{
+                name: pa.array(change[moved, i]) for i, name in enumerate(names)}})
+            first += len(change)
+        yield pa.RecordBatch.from_pydict({"at": pa.array([-1], pa.int32()), **{
+            name: pa.array([total], pa.float32()) for name in names}})
+
+    sums = docs.select("text").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(
+        learn, "at int, " + ", ".join(f"{n} float" for n in names)).groupBy("at").agg(
+        *[F.sum(name).cast("float").alias(name) for name in names]).toArrow()
     at = sums["at"].to_numpy()
-    change = np.column_stack([sums[name].to_numpy() for name in names])
-    total = change[at == -1].max(initial=1.0)
-    model.weights[at[at >= 0]] += (change[at >= 0] / total).astype(np.float32)
-    return model
+    ends = np.cumsum([len(model.classes.weights), *[len(model.within.weights) // CLASSES] * 2])
+    change = np.zeros((ends[-1] + 1, CLASSES), np.float32)  # the last row, at -1, has the tokens
+    for i, name in enumerate(names):
+        change[at, i] = sums[name].to_numpy()
+    by_class, by_word, seen = np.split(change[:-1], ends[:-1])
+    model.classes.weights += by_class / max(change[-1, 0], 1)
+    model.within.weights += (by_word / np.where(seen > 0, seen, 1)).ravel()
 
 
 class LanguageModel:
-    """Class chances, class sizes and the counts of frequent words; ``counts`` has all words."""
+    """Chances of classes and of words within them, with the counts of frequent words; ``counts`` has all words."""
 
     def __init__(self, counts: DataFrame, train: DataFrame, passes: int):
-        sizes = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-        self.tokens = sum(row.n for row in sizes)
-        self.distinct = sum(row.words for row in sizes)
-        self.mass = np.full(CLASSES, SMOOTHING)
-        for row in sizes:
-            self.mass[row["class"]] += row.n + SMOOTHING * row.words
+        sizes = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
+        self.tokens, self.distinct = sizes.n or 0, sizes.words
         # No more than FREQUENT words can each be this large a part of all tokens.
         self.frequent_from = max(1, -(-self.tokens // FREQUENT))
-        frequent = counts.where(F.col("n") >= self.frequent_from).select("word", "n").toArrow()
+        frequent = counts.where(F.col("n") >= self.frequent_from).select("word", "class", "n").toArrow()
         words = frequent["word"].to_numpy().view(np.uint64)
         order = np.argsort(words)
         self.words, self.counts = words[order], frequent["n"].to_numpy()[order]
-        self.classes = ClassModel(self.mass)
-        for _ in range(passes if self.tokens else 0):
-            self.classes = _train(train, self.classes)
+        # The other words of a class share leaves by hash, each about as common as a frequent word.
+        rare = self.tokens - int(self.counts.sum())
+        self.groups = 1 << (rare // (self.frequent_from * CLASSES)).bit_length()
+        shared = counts.where(F.col("n") < self.frequent_from).groupBy(
+            "class", F.col("word").bitwiseAND(F.lit(self.groups - 1)).alias("group")).agg(
+            F.sum(F.col("n") + SMOOTHING).alias("mass")).toArrow()
+        mass = np.full(CLASSES * self.groups, SMOOTHING)
+        mass[shared["class"].to_numpy() * self.groups + shared["group"].to_numpy()] += shared["mass"].to_numpy()
+        mass = np.append(mass, self.counts + SMOOTHING)
+        classes = np.append(np.repeat(np.arange(CLASSES), self.groups), frequent["class"].to_numpy()[order])
+        by_class = np.lexsort((mass, classes))
+        self.leaf = np.empty(len(mass), np.int32)
+        self.leaf[by_class] = np.arange(len(mass))
+        self.mass = mass[by_class]
+        self.classes = ClassModel(np.bincount(classes, mass, CLASSES), buckets_for(self.tokens, CLASS_BUCKETS))
+        self.within = WordModel(classes[by_class], self.mass, buckets_for(self.tokens, WORD_BUCKETS))
+        for done in range(passes if self.tokens else 0):
+            # Word weights see each text once: a second time fits them to single texts, and others score worse.
+            _train(train, self, with_words=not done)
+
+    def leaves(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's leaf, its place among the frequent words, and whether it is one of them."""
+        words, place = np.unique(tokens.words, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
+        frequent = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
+        group = (words & np.uint64(self.groups - 1)).astype(np.int64)
+        shared = tokens.classes * self.groups + group[place]
+        known = frequent[place]
+        return self.leaf[np.where(known, at[place] + CLASSES * self.groups, shared)], at[place], known
 
     def score(self, block: Block) -> dict[str, np.ndarray | pa.Array]:
         """Per text: tokens, known ones, the sums that need no join, and the other words with their counts."""
         tokens = Tokens.of(block)
         owners, texts = tokens.owners(), len(block)
-        rows = tokens.features()
-        chances = np.concatenate([np.empty(0, np.float32), *[
-            self.classes.log_chances(rows[i:i + STEP_TOKENS], tokens.classes[i:i + STEP_TOKENS])
-            for i in range(0, len(rows), STEP_TOKENS)]])
-        words, place = np.unique(tokens.words, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
-        frequent = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
-        logs = np.zeros(len(words))
+        contexts = tokens.contexts()
+        rows = tokens.features(contexts, self.classes.buckets)
+        leaves, at, frequent = self.leaves(tokens)
+        chances = np.zeros(len(rows))
+        for begin in range(0, len(rows), STEP_TOKENS):
+            part = slice(begin, begin + STEP_TOKENS)
+            classes = tokens.classes[part]
+            chances[part] = self.classes.log_chances(rows[part], classes) + self.within.log_chances(
+                leaves[part], classes, contexts[:, part])
+        logs = np.zeros(len(rows))
         logs[frequent] = np.log10(self.counts[at[frequent]] + SMOOTHING)
-        rare = np.flatnonzero(~frequent[place])
+        rare = np.flatnonzero(~frequent)
         return {
-            "n_tokens": np.diff(tokens.offsets), "n_known": np.bincount(owners, frequent[place], texts).astype(np.int64),
-            "word_part": np.bincount(owners, logs[place], texts),
-            "class_part": np.bincount(owners, chances / np.log(10) - np.log10(self.mass)[tokens.classes], texts),
+            "n_tokens": np.diff(tokens.offsets), "n_known": np.bincount(owners, frequent, texts).astype(np.int64),
+            "word_part": np.bincount(owners, logs, texts),
+            "model_part": np.bincount(owners, chances / np.log(10) - np.log10(self.mass[leaves]), texts),
             "rest": pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(rare, tokens.offsets), pa.int32()), pa.array(tokens.words[rare].view(np.int64)))}
 
@@ -215,7 +338,7 @@ def score_texts(docs: DataFrame, train: DataFrame, passes: int = PASSES) -> Data
     counts = keep(count_words(train), "word-counts")
     model = LanguageModel(counts, train, passes)
     sent = broadcast(docs.sparkSession, model)
-    kind = "n_tokens:bigint,n_known:bigint,word_part:double,class_part:double"
+    kind = "n_tokens:bigint,n_known:bigint,word_part:double,model_part:double"
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shared = sent()
@@ -227,7 +350,7 @@ def score_texts(docs: DataFrame, train: DataFrame, passes: int = PASSES) -> Data
     scored = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.arrow_udf(
         compute, f"struct<{kind},rest:array<bigint>>")("text").alias("s"))
     # One row per document carries its sums, under a word of its own; the others carry a rare word each.
-    own = F.struct("doc_id", "s.n_tokens", "s.n_known", "s.word_part", "s.class_part")
+    own = F.struct("doc_id", "s.n_tokens", "s.n_known", "s.word_part", "s.model_part")
     spread = scored.select("row", own.alias("own"), F.posexplode(F.concat(F.array(F.xxhash64("row")), "s.rest")).alias("at", "word"))
     spread = spread.select("row", "word", F.when(F.col("at") == 0, F.col("own")).alias("own"))
     rare = counts.where(F.col("n") < model.frequent_from).select("word", "n")
@@ -240,4 +363,4 @@ def score_texts(docs: DataFrame, train: DataFrame, passes: int = PASSES) -> Data
     return by_row.select(
         "own.doc_id", "own.n_tokens", (F.col("own.n_known") + F.col("rest_known")).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (words - F.col("own.n_tokens") * every).alias("base_score"), (words + F.col("own.class_part")).alias("score"))
+        (words - F.col("own.n_tokens") * every).alias("base_score"), (words + F.col("own.model_part")).alias("score"))
