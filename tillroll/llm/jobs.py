@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontaminate, language, licenses, maxent, mixing, quality_rank, quality_rules, simhash, toxicity, url_filter,
+    collocations, decontaminate, language, licenses, line_dedup, maxent, mixing, quality_rank, quality_rules, simhash,
+    toxicity, url_filter,
 )
 from tillroll.llm.tables import read_table
 
@@ -89,3 +90,14 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of each document and the near-duplicate group it belongs to."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's lines in all and dropped ones, and a digest of what is left."""
+    rest = line_dedup.drop_shared_lines(read_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

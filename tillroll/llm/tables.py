@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark import cloudpickle
@@ -25,12 +25,12 @@ def broadcast(spark: SparkSession, model: Any) -> Callable[[], Any]:
     return lambda: pickle.loads(sent.value)
 
 
-def keep(df: DataFrame, label: str) -> DataFrame:
-    """Write a result once to the shared folder and read it back.
+def keep(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write a result once to the shared folder, a folder for each value of ``by``, and read it back.
 
     Later steps then read files instead of repeating the work, and a lost
     executor costs only the tasks it was running.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -96,7 +96,10 @@ class Block:
 
     def words(self, word_bytes: np.ndarray) -> Spans:
         """The longest runs of bytes that ``word_bytes`` marks, within each text."""
-        inside = word_bytes[self.data]
+        return self.runs(word_bytes[self.data])
+
+    def runs(self, inside: np.ndarray) -> Spans:
+        """The longest runs of places where ``inside`` is true, within each text."""
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
@@ -126,6 +129,12 @@ class Block:
         value *= _power(_BASE_INVERSE, len(self.data) + 1)[spans.starts]
         return mix(value)
 
+    def strings(self, spans: Spans, inside: np.ndarray) -> pa.LargeStringArray:
+        """The parts that ``inside`` marks as strings, with A-Z as a-z."""
+        ends = np.append(0, np.cumsum(spans.ends - spans.starts))
+        return pa.LargeStringArray.from_buffers(
+            len(spans), pa.py_buffer(ends), pa.py_buffer(LOWER[self.data[inside]]))
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """The sum of an integer per byte, for each text."""
         return range_sums(values, self.offsets)
