@@ -58,6 +58,8 @@ def _norm(value):
         return value.to_pydatetime()
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)  # as DuckDB's dates arrive in pandas
     if hasattr(value, "item"):
         return _norm(value.item())
     if value is pd.NaT:

@@ -1,8 +1,8 @@
-"""Text identifiers of generated sales and customers."""
+"""Text identifiers: of generated sales and customers, and of whole rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,9 @@ def sequential_id(row: Column, first_id: int) -> Column:
 def customer_id(number: Column) -> Column:
     """A customer number: '10' followed by ``number`` (four digits, 1000 to 9999)."""
     return F.concat(F.lit("10"), number.cast("string"))
+
+
+def row_key(df: DataFrame) -> Column:
+    """A fixed-size key identifying a whole row, to the microsecond and in any session time zone."""
+    exact = [F.unix_micros(name).alias(name) if kind == "timestamp" else F.col(name) for name, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)

@@ -7,6 +7,7 @@ through a zoned timestamp, so results do not depend on the session time zone.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,3 +80,14 @@ def wall_clock_literal(value: _dt.datetime | str) -> Column:
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """The UTC wall-clock time of a zoned timestamp, in any session time zone."""
+    seconds = F.unix_micros(instant).cast("decimal(20,0)") * F.lit(Decimal("0.000001"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def time_slot(micros: Column, width: int) -> Column:
+    """The number of the slot of ``width`` microseconds that a count of microseconds since 1970 falls in."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(width)), F.lit(width))

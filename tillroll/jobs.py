@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import upper_case_columns
 from tillroll.functions.ratings import parse_rating, rating_to_json
 from tillroll.functions.times import parse_timestamp_text
-from tillroll.operators import aggregates, joins, merge, ordering, quality, windows
-from tillroll.plans import checks, generate, loads, pipeline, reports, views
+from tillroll.operators import aggregates, joins, merge, ordering, quality, query_log, rollups, windows
+from tillroll.operators import prices as price_operators
+from tillroll.plans import checks, customers, generate, loads, pipeline, prices, reports, views
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import FACT_SALES, LANDED_FILES, QUERY_HISTORY, STG_PRODUCTS_RAW, TABLE_SCHEMAS
 from tillroll.session import utc_now
@@ -25,6 +26,7 @@ from tillroll.sources import api, csv_files, fallback, landed_csv
 from tillroll.sources.http_fetch import Transport
 from tillroll.sources.tables import TableSet, read_table, table_path
 from tillroll.streaming import monthly_units as monthly_units_stream
+from tillroll.streaming import product_files as product_files_stream
 from tillroll.streaming import query_audit as query_audit_stream
 from tillroll.streaming import sales_files as sales_files_stream
 from tillroll.streaming.common import table_stream
@@ -149,6 +151,37 @@ def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.distinct_categories(_tables(spark, folder).dim_products)
 
 
+def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, revenue and customers by category and month, with all subtotals."""
+    t = _tables(spark, folder)
+    return rollups.sales_rollup(t.fact_sales, t.dim_products)
+
+
+def units_rolling_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's units and active customers over three calendar months, months without sales included."""
+    t = _tables(spark, folder)
+    return rollups.units_rolling_quarter(t.fact_sales, t.dim_products)
+
+
+def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive the customer dimension from the sales and publish it."""
+    return customers.publish_customers(_seeded_store(spark, folder, "dim-customers", CORE_TABLES))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every price that a product has had, with the time it was valid."""
+    t = _tables(spark, folder)
+    store = _seeded_store(spark, folder, "price-history", ("dim_products",))
+    return prices.publish_price_history(store, t.landed_files, t.api_responses)
+
+
+def sales_at_valid_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale with the catalogue price in force at its time, and what it charged too much."""
+    t = _tables(spark, folder)
+    observed = prices.observed_prices(t.dim_products, t.landed_files, t.api_responses)
+    return price_operators.sales_at_valid_price(t.fact_sales, price_operators.price_versions(observed))
+
+
 # -- monthly reports -----------------------------------------------------------
 
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,6 +273,21 @@ def approx_query_runtime_quantiles(spark: SparkSession, folder: str) -> DataFram
     return aggregates.query_runtime_quantiles(_tables(spark, folder).query_history)
 
 
+def warehouse_credit_burn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per warehouse and day: how long logged queries kept it running, and the credits."""
+    return query_log.warehouse_credit_burn(_tables(spark, folder).query_history)
+
+
+def query_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's logged queries grouped into sessions."""
+    return query_log.query_sessions(_tables(spark, folder).query_history)
+
+
+def audit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Queries outside the granted schemas, and sudden spikes in a user's data volume."""
+    return query_log.audit_anomalies(_tables(spark, folder).query_history)
+
+
 # -- product upsert, loads, tables and files ------------------------------------
 # Jobs that write run in a fresh table store under the session's shared folder.
 
@@ -480,6 +528,13 @@ def stream_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     return sales_files_stream.run_sales_files(store, files, f"{store.root}/_checkpoints/sales_files")
 
 
+def stream_merge_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landing catalogue's product files into the dimension; return it."""
+    store = _seeded_store(spark, folder, "stream-merge-products", ("dim_products",))
+    files = table_stream(spark, table_path(folder, "landed_files"), LANDED_FILES, FILES_PER_BATCH)
+    return product_files_stream.run_product_files(store, files, f"{store.root}/_checkpoints/product_files")
+
+
 def cast_timestamp_ntz(spark: SparkSession, folder: str) -> DataFrame:
     """Staged sale-time text converted to timestamps; any non-conforming text fails the job."""
     staged = _tables(spark, folder).stg_sales_raw

@@ -105,6 +105,35 @@ def merge_products(staged: DataFrame, dim: DataFrame, run_time: _dt.datetime | s
     return merged.unionByName(keyless_target).unionByName(keyless_source)
 
 
+def merge_landed_products(records: DataFrame, dim: DataFrame) -> DataFrame:
+    """The whole dimension after merging landed product ``records`` one after another.
+
+    Records are taken by landing time, file name, file id and line. One whose id is in the
+    dimension sets price and rating of all rows with that id, nulls included, and
+    ``updated_at``; any other is inserted and then updated by later ones. So only the first
+    and the last record of each id matter, and both are found map-side.
+    """
+    order = F.struct("landed_at", "file_name", "file_id", "line_no")
+    rating = [F.col("rating_rate").alias("rating_score"), F.col("rating_count")]
+    row = F.struct(F.col("id").alias("product_id"), "title", "price", "category", "description", *rating,
+                   F.col("landed_at").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+    changes = records.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("product_id")).agg(
+        F.min_by(row, order).alias("_first"),
+        F.max_by(F.struct("price", *rating, F.col("landed_at").alias("updated_at")), order).alias("_last"),
+        F.count(F.lit(1)).alias("_records"))
+
+    def updated(rows: DataFrame, changed: Column) -> DataFrame:
+        return rows.select(*[
+            F.when(changed, F.col("_last")[c]).otherwise(F.col(c)).alias(c) if c in (*UPDATED_COLUMNS, "updated_at") else c
+            for c in DIM_COLUMNS])
+
+    held = dim.select("product_id").join(changes.select("product_id"), "product_id", "left_semi").distinct()
+    new = changes.join(held, "product_id", "left_anti").select("_first.*", "_last", "_records")
+    keyless = records.filter(F.col("id").isNull()).select(row.alias("_row")).select("_row.*")
+    return (updated(dim.join(changes, "product_id", "left"), F.col("_last").isNotNull())
+            .unionByName(updated(new, F.col("_records") > 1)).unionByName(keyless))
+
+
 def audit_timestamps(staged: DataFrame, dim: DataFrame, run_time: _dt.datetime | str) -> DataFrame:
     """``created_at`` and ``updated_at`` after the merge, per row of the match join.
 

@@ -174,14 +174,25 @@ class Warehouse:
         log.info("reset %s to an empty table", name)
         return self.table(layer, table)
 
-    def publish(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's new version and switch the table to it."""
-        path = self._new_version_dir(layer, table)
+    def publish(self, layer: str, table: str, df: DataFrame, label: str = "") -> DataFrame:
+        """Write ``df`` as the table's new version and switch the table to it.
+
+        ``label``, a name without dashes, becomes part of the version's name (see ``version_label``).
+        """
+        path = self._new_version_dir(layer, table) + (f"-{label}" if label else "")
         df.write.parquet(path)
         self._point_to(layer, table, path, df.schema)
         log.info("published a new version of %s", self.name(layer, table))
         return self.table(layer, table)
 
+    def version_label(self, layer: str, table: str) -> str | None:
+        """The label that the table's current version was published with, if any."""
+        if self._is_view(layer, table):
+            return None
+        version = self.location(layer, table).rstrip("/").rpartition("/")[2]
+        parts = version.split("-")
+        return parts[3] if parts[0] == "v" and len(parts) == 4 else None
+
     def adopt(self, layer: str, table: str, path: str, schema: T.StructType) -> DataFrame:
         """Register Parquet data at ``path`` as the table's current version, in place.
 

@@ -11,10 +11,11 @@ aggregation, and the sink upserts the changed groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.ids import row_key
 from tillroll.functions.numbers import seconds_floor_zero
 from tillroll.plans.reports import DEFAULT_ROLE
 from tillroll.plans.warehouse import Warehouse
@@ -23,12 +24,6 @@ from tillroll.streaming.common import run_available, upsert
 RESULT_TABLE = "query_audit_totals"
 
 
-def row_key(df: DataFrame) -> Column:
-    """A fixed-size key identifying a whole row, to the microsecond and in any session time zone."""
-    exact = [F.unix_micros(name).alias(name) if kind == "timestamp" else F.col(name) for name, kind in df.dtypes]
-    return F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
-
-
 def query_audit_totals(log_rows: DataFrame, role: str = DEFAULT_ROLE) -> DataFrame:
     """Streaming count and elapsed-time sums per (schema, type) for one role."""
     mine = log_rows.filter((F.col("role_name") == F.lit(role)) & F.col("schema_name").isNotNull())
