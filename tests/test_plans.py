@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 import pytest
 
@@ -45,6 +46,8 @@ READ_ONLY_JOBS = [
     "distinct_customers_by_category", "approx_distinct_customers_by_category", "price_lookup_join",
     "rest_json_source", "rest_fetch_retry", "json_path_cast", "sales_load_reconciliation", "merge_match_join",
     "dense_rank_in_category", "orphan_sales", "round_amount", "format_timestamp", "duplicate_sales_audit",
+    "warehouse_credit_burn", "query_sessions", "audit_anomalies", "sales_rollup", "units_rolling_quarter",
+    "sales_at_valid_price",
 ]
 
 
@@ -76,3 +79,16 @@ def test_price_lookup_reads_the_fact_once_and_the_merge_match_each_table_twice(s
     match = plan_text(jobs.merge_match_join(spark, data_dir("sf0.01")))
     assert len(re.findall(r"Location: .*dim_products", match)) <= 2
     assert len(re.findall(r"Location: .*stg_products_raw", match)) <= 2
+
+
+def test_the_merge_reads_each_table_at_most_twice(spark):
+    from tillroll.operators.merge import merge_into, merge_source
+    from tillroll.sources.tables import read_table
+
+    folder = data_dir("sf0.01")
+    source = merge_source(read_table(spark, folder, "stg_products_raw"))
+    assert len(re.findall(r"Location: .*stg_products_raw", plan_text(source))) <= 2
+    written = tempfile.mkdtemp(prefix="merge-source-") + "/rows"
+    source.write.parquet(written)
+    merged = merge_into(spark.read.parquet(written), read_table(spark, folder, "dim_products"), "2024-01-01 00:00:00")
+    assert len(re.findall(r"Location: .*dim_products", plan_text(merged))) <= 2

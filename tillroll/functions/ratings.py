@@ -27,9 +27,11 @@ def parse_rating(text: Column) -> Column:
     """
     options = {"allowSingleQuotes": "true"}
     fields = F.from_json(text, "rate string, count string", options)
-    # With a second value after it in one array, the text has to be a single value on its own.
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", options)) == 2
-    is_object = F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+    # In one array with another value, before or after it, the text has to be a single value.
+    # Text that ends the array itself can pass as the first of two values, but not as the second.
+    arrays = [F.concat(F.lit("["), text, F.lit(',"end"]')), F.concat(F.lit('["start",'), text, F.lit("]"))]
+    first, second = (F.coalesce(F.size(F.from_json(array, "array<string>", options)) == 2, F.lit(False)) for array in arrays)
+    is_object = F.json_object_keys(text).isNotNull() & first & second
     empty = text.isNull() | (text == F.lit(""))
     rate = to_double_number(fields.getField("rate"))
     count = whole_from_number_text(fields.getField("count"))

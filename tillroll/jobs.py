@@ -474,10 +474,9 @@ def ingest_products_api(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_elt(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole batch job on copies of the stored tables; one status row per step.
+    """The whole batch job on copies of the stored tables; the rows that each table and view then holds.
 
-    Step failures (such as a merge refused because two fetched pages disagree
-    about one product) are reported as rows rather than raised.
+    Step failures are recorded in the run log rather than raised.
     """
     store = _seeded_store(spark, folder, "elt", CORE_TABLES)
     t = _tables(spark, folder)

@@ -60,49 +60,39 @@ def checked_unique_key(df: DataFrame, key: str, columns: list[str], what: str) -
     return counted.select(checked_key.cast(df.schema[key].dataType).alias(key), *columns)
 
 
-def merge_products(staged: DataFrame, dim: DataFrame, run_time: _dt.datetime | str) -> DataFrame:
-    """The whole new dimension after upserting ``staged`` at ``run_time``.
+def merge_source(staged: DataFrame) -> DataFrame:
+    """The rows to merge: staged products in dimension shape, exact repeats once.
 
-    Fails (raising from the executors) when two different staged rows share a
-    non-null id. Repeated target keys stay repeated; every staged row with a
-    null id is inserted.
+    Fails (raising from the executors) when two different rows share a non-null id.
     """
-    now = _ts(run_time)
     source = project_rename(staged).distinct()
     attrs = [c for c in SOURCE_COLUMNS if c != "product_id"]
-    keyed_source = checked_unique_key(source, "product_id", attrs, "product staging").select(
-        "product_id", *[F.col(c).alias(f"_s_{c}") for c in attrs], F.lit(True).alias("_in_source")
-    )
-    target = dim.select(*DIM_COLUMNS)
-    keyed_target = target.filter(F.col("product_id").isNotNull())
-    # A left join keeps every target row and lets adaptive execution split a
-    # hot target key. New keys are found by probing the target with the
-    # staged keys, the small side, so the dimension is not shuffled for it.
-    joined = keyed_target.join(keyed_source, "product_id", "left")
-
-    def pick(c: str) -> Column:
-        if c in UPDATED_COLUMNS:
-            return F.when(F.col("_in_source"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
-        if c == "updated_at":
-            return F.when(F.col("_in_source"), now).otherwise(F.col(c)).alias(c)
-        return F.col(c)
-
-    updated = joined.select(*[pick(c) for c in DIM_COLUMNS])
-    held = keyed_target.select("product_id").join(
-        keyed_source.select("product_id"), "product_id", "left_semi"
-    ).distinct()
-    inserted = keyed_source.join(held, "product_id", "left_anti").select(
-        "product_id",
-        *[F.col(f"_s_{c}").alias(c) for c in attrs],
-        now.alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
-    )
-    merged = updated.unionByName(inserted)
-    keyless_target = target.filter(F.col("product_id").isNull())
-    keyless_source = source.filter(F.col("product_id").isNull()).select(
-        *SOURCE_COLUMNS, now.alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at")
-    )
-    return merged.unionByName(keyless_target).unionByName(keyless_source)
+    keyed = checked_unique_key(source, "product_id", attrs, "product staging")
+    return keyed.unionByName(source.filter(F.col("product_id").isNull()))
+
+
+def merge_into(source: DataFrame, dim: DataFrame, run_time: _dt.datetime | str) -> DataFrame:
+    """The whole new dimension after upserting ``source``, the result of ``merge_source``, at ``run_time``.
+
+    Repeated target keys stay repeated; every source row with a null id is inserted.
+    """
+    now = _ts(run_time)
+    changes = source.select("product_id", F.struct(*UPDATED_COLUMNS, now.alias("updated_at")).alias("_new"))
+    # A left join keeps every target row, also those without an id, and lets adaptive
+    # execution split a hot target key. New keys are found by probing the target with
+    # the staged keys, the small side, so the dimension is not shuffled for it.
+    updated = dim.join(changes, "product_id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c)
+        if c in (*UPDATED_COLUMNS, "updated_at") else c for c in DIM_COLUMNS])
+    held = dim.select("product_id").join(source.select("product_id"), "product_id", "left_semi").distinct()
+    inserted = source.join(held, "product_id", "left_anti").select(
+        *SOURCE_COLUMNS, now.alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+    return updated.unionByName(inserted)
+
+
+def merge_products(staged: DataFrame, dim: DataFrame, run_time: _dt.datetime | str) -> DataFrame:
+    """The whole new dimension after upserting ``staged`` at ``run_time`` (see the two steps above)."""
+    return merge_into(merge_source(staged), dim, run_time)
 
 
 def merge_landed_products(records: DataFrame, dim: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.ratings import rating_to_json
-from tillroll.operators.merge import merge_products
+from tillroll.operators.merge import merge_into, merge_source
 from tillroll.plans import checks, loads, views
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import API_RESPONSES, STG_PRODUCTS_RAW
@@ -38,6 +38,15 @@ STEP_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("row_count", T.LongType()),
 ])
+OBJECT_SCHEMA = T.StructType([T.StructField("object_name", T.StringType()), T.StructField("row_count", T.LongType())])
+
+# The table that holds the outcome of each step of the last run.
+RUN_LOG_TABLE = "elt_run_log"
+# What a run leaves behind: layer and name.
+RESULT_OBJECTS = [
+    ("staging", "stg_products_raw"), ("core", "dim_products"), ("staging", "stg_sales_raw"), ("core", "fact_sales"),
+    ("analytics", views.TOP_PRODUCTS_VIEW), ("analytics", views.MONTH_OVER_MONTH_VIEW),
+]
 
 
 def _error_text(exc: Exception) -> str:
@@ -52,8 +61,10 @@ def merge_into_dimension(store: Warehouse, run_time: _dt.datetime | None = None)
     is published and the exception propagates.
     """
     now = run_time or utc_now()
-    merged = merge_products(store.table("staging", "stg_products_raw"), store.table("core", "dim_products"), now)
-    return store.publish("core", "dim_products", merged)
+    with store.scratch() as keep:
+        # Written once: the merge reads it several times, and staging only here.
+        source = keep("merge-source", merge_source(store.table("staging", "stg_products_raw")))
+        return store.publish("core", "dim_products", merge_into(source, store.table("core", "dim_products"), now))
 
 
 def run_transformation(store: Warehouse, run_time: _dt.datetime | None = None) -> DataFrame:
@@ -152,7 +163,8 @@ def run_elt(
     """Fetch, stage and merge products, load sales, append to the fact, publish views, check.
 
     The store must already hold ``core.dim_products`` and ``core.fact_sales``.
-    Returns one row per step with its status. A failed merge leaves the
+    Returns one row per table and view with the rows it then holds. The outcome of
+    each step and load check goes to ``staging.elt_run_log``. A failed merge leaves the
     dimension as it was and the later steps still run; with ``strict`` the run
     then raises, after every step's outcome has been logged.
     ``one_record_per_id`` stages only the latest fetched record of each
@@ -174,12 +186,14 @@ def run_elt(
     counts = {r["view_name"]: r["row_count"] for r in views.create_reporting_views(store).collect()}
     record("publish views", "ok", sum(counts.values()))
     outcome = checks.validate_load(store.spark, lambda name: store.table(_layer_of(name), name))
-    failed = [r for r in outcome.collect() if not r["passed"]]
-    record("load checks", "ok" if not failed else f"failed: {[r['table_name'] for r in failed]}", len(failed))
-    result = store.spark.createDataFrame(steps, STEP_SCHEMA)
-    if strict and (not status.startswith("Success") or failed):
+    checked = outcome.collect()
+    for row in checked:
+        record(f"check {row['check_name']} of {row['table_name']}", "ok" if row["passed"] else "failed", row["row_count"])
+    store.publish("staging", RUN_LOG_TABLE, store.spark.createDataFrame(steps, STEP_SCHEMA))
+    if strict and (not status.startswith("Success") or not all(row["passed"] for row in checked)):
         raise RuntimeError(f"the ELT run failed: {steps}")
-    return result
+    return store.spark.createDataFrame(
+        [(name, store.table(layer, name).count()) for layer, name in RESULT_OBJECTS], OBJECT_SCHEMA)
 
 
 def _layer_of(table: str) -> str:

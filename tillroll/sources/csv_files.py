@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tillroll.functions.numbers import to_decimal_number, to_whole_number
 from tillroll.functions.times import strict_timestamp_text
 from tillroll.session import new_run_dir
-from tillroll.sources.landed_csv import landed_records
+from tillroll.sources.landed_csv import header_records, landed_records
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +72,9 @@ def write_csv_folder(df: DataFrame, target: str, compression: str | None = None)
     if df.isEmpty():
         log.warning("no rows to write to %s; the previous files stay", target)
         return None
+    if len(df.columns) == 1:
+        # A row without any value would be an empty line, which readers skip; a quoted empty field reads as null.
+        df = df.select(F.coalesce(F.col(f"`{df.columns[0]}`").cast("string"), F.lit("")).alias(df.columns[0]))
     version = _new_version(target)
     writer = df.write.options(**WRITE_OPTIONS)
     if compression:
@@ -106,28 +109,46 @@ def stage_gzip(df: DataFrame, stage: str, name: str) -> DataFrame:
     return read_csv_folder(df.sparkSession, target, df.schema)
 
 
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+def file_headers(files: DataFrame) -> DataFrame:
+    """``(file_id, header)``: each file's column names, with the how-manieth of its name each one is.
 
+    A column without a name is called ``column``.
+    """
+    names = F.transform("fields", lambda name: F.coalesce(F.trim(name), F.lit("column")))
+    named = header_records(files).select("file_id", names.alias("names"))
+    numbered = F.transform("names", lambda name, i: F.struct(
+        name.alias("name"), F.size(F.filter(F.slice("names", F.lit(1), i + 1), lambda other: other == name)).alias("number")))
+    return named.select("file_id", numbered.alias("header"))
 
-def file_headers(files: DataFrame) -> DataFrame:
-    """Each file's column names from its first line (byte-order mark and quotes removed)."""
-    first = F.substring_index(F.col("content"), "\n", 1)
-    clean = F.regexp_replace(F.regexp_replace(first, "^\ufeff", ""), "\r$", "")
-    names = F.transform(F.split(clean, COMMA_OUTSIDE_QUOTES), lambda n: F.regexp_replace(F.trim(n), '^"|"$', ""))
-    return files.select("file_id", names.alias("header"))
+
+def column_names(keys: list[tuple[str, int]], taken: tuple[str, ...]) -> list[str]:
+    """A column name for each header name and number: ``qty``, ``qty_2`` for its second column, and so on.
+
+    Names differ from each other and from those ``taken`` also when case is ignored.
+    """
+    used, chosen = {name.lower() for name in taken}, []
+    for name, number in keys:
+        column = name if number == 1 else f"{name}_{number}"
+        while column.lower() in used:
+            number += 1
+            column = f"{name}_{number}"
+        used.add(column.lower())
+        chosen.append(column)
+    return chosen
 
 
-def infer_column_types(records: DataFrame, names: list[str]) -> DataFrame:
-    """Type named fields of header-CSV records, inferring each column's type from its values.
+def infer_column_types(records: DataFrame, keys: list[tuple[str, int]], names: list[str]) -> DataFrame:
+    """Type the fields of header-CSV records, inferring each column's type from its values.
 
-    ``records`` holds a ``row`` map from column name to text per record, and the
+    ``records`` holds a ``row`` map from header name and number to text per record, and the
     text of records without one in ``_corrupt_record``. A
     column becomes ``bigint`` when every non-null value is a whole number,
     ``double`` when every value is a decimal number, ``timestamp_ntz`` when
     every value is a 'YYYY-MM-DD HH:MM:SS' time, and stays ``string``
     otherwise. The inference is one distributed aggregation over the values.
     """
-    values = [F.col("row").getItem(name) for name in names]
+    values = [F.try_element_at("row", F.struct(F.lit(name).alias("name"), F.lit(number).alias("number")))
+              for name, number in keys]
     checks = []
     for i, v in enumerate(values):
         checks += [
@@ -158,18 +179,19 @@ def csv_scan_inferred(files: DataFrame, prefix: str = "") -> DataFrame:
     files with columns in different orders line up. A record whose field count
     differs from its header's has null in all columns and its whole text in
     ``_corrupt_record``. Columns are the names of all headers, in order of first
-    appearance by file.
+    appearance by file; one that a header repeats gets a number.
     """
     chosen = files.filter(F.col("file_name").startswith(prefix))
     headers = file_headers(chosen)
     # One row per different column name reaches the driver, however many files there are.
-    first = headers.select("file_id", F.posexplode("header").alias("place", "name")).groupBy("name").agg(
+    first = headers.select("file_id", F.posexplode("header").alias("place", "key")).groupBy("key").agg(
         F.min(F.struct("file_id", "place")).alias("first"))
-    names = [row["name"] for row in first.orderBy("first", "name").collect()]
+    keys = [tuple(row["key"]) for row in first.orderBy("first", "key").collect()]
     fits = F.size("fields") == F.size("header")
     path = new_run_dir(files.sparkSession, "csv-scan")
     landed_records(chosen).join(headers, "file_id").select(
         "file_name", "line_no", F.when(fits, F.map_from_arrays("header", "fields")).alias("row"),
         F.when(~fits, F.col("raw_text")).alias("_corrupt_record"),
     ).write.parquet(path)
-    return infer_column_types(files.sparkSession.read.parquet(path), names)
+    names = column_names(keys, ("file_name", "line_no", "_corrupt_record"))
+    return infer_column_types(files.sparkSession.read.parquet(path), keys, names)

@@ -58,7 +58,7 @@ FILE_COLUMNS = ["file_id", "file_name", "landed_at"]
 
 def landed_lines(files: DataFrame) -> DataFrame:
     """One row per physical line of each file: ``line_no`` from 1 and ``text``."""
-    parts = F.split(F.col("content"), "\n")
+    parts = F.split(F.regexp_replace("content", "^\ufeff", ""), "\n")
     n = F.size(parts)
     # A final line end is optional: drop the empty piece after it.
     lines = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, n - 1)).otherwise(parts)
@@ -75,7 +75,17 @@ def _unquote(field: Column) -> Column:
 
 
 def landed_records(files: DataFrame) -> DataFrame:
-    """One row per CSV record after each file's header.
+    """One row per CSV record after each file's header (see ``_records``)."""
+    return _records(files, F.col("_record") > 0)
+
+
+def header_records(files: DataFrame) -> DataFrame:
+    """Each file's header, read by the same rules as its records."""
+    return _records(files, F.col("_record") == 0)
+
+
+def _records(files: DataFrame, chosen: Column) -> DataFrame:
+    """The ``chosen`` CSV records of each file, the header being record 0.
 
     Columns: ``file_id``, ``file_name``, ``landed_at``, ``line_no`` (first
     physical line of the record; the header is line 1), ``raw_text`` (the
@@ -109,7 +119,7 @@ def landed_records(files: DataFrame) -> DataFrame:
         F.min("line_no").alias("line_no"),
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_lines"),
     )
-    records = grouped.filter(F.col("_record") > 0).select(
+    records = grouped.filter(chosen).select(
         *FILE_COLUMNS,
         "line_no",
         F.regexp_replace(
@@ -241,16 +251,19 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def reconciliation(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Per product or sales file: records after the header, loaded and rejected."""
-    counts = record_reasons(records).groupBy("file_name").agg(
+    """Per product or sales file: records after the header, loaded and rejected.
+
+    A file landed again under an old name is a file, and so a row, of its own.
+    """
+    counts = record_reasons(records).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
         F.count("reason").alias("rejected"),
     )
-    names = files.select("file_name").filter(
+    names = files.select("file_id", "file_name").filter(
         F.col("file_name").startswith(PRODUCT_FILE_PREFIX) | F.col("file_name").startswith(SALES_FILE_PREFIX)
     )
-    return names.join(counts, "file_name", "left").select(
+    return names.join(counts, "file_id", "left").select(
         "file_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "loaded", "rejected")],
     )
