@@ -1,10 +1,10 @@
 """Mines phrases whose words occur together more often than apart.
 
-Phrases are counted level by level: a phrase of three words is only counted where
-both of its halves of two words are frequent. The frequent phrases form one stream
-of counts. It is merge-joined with itself three times: in prefix order to find how
-often the first part of each phrase occurs, in suffix order for the last part, and
-in phrase order for the most frequent longer phrase around it.
+Words and pairs of words are first counted by hash, which is cheap and never too low.
+Phrases are then counted by their text, but only where all pairs in them are frequent. The
+frequent phrases form one stream of counts. It is merge-joined with itself three times: in
+prefix order to find how often the first part of each phrase occurs, in suffix order for
+the last part, and in phrase order for the most frequent longer phrase around it.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ LEAST = 10
 ABSORBED_PERCENT = 50
 TOP = 2000
 #: Texts are counted in blocks of this size before their counts are shuffled.
-COUNT_BYTES = 8 << 20
-#: The filter of frequent phrases has 16 bits for each, but no more than 2**28 (32 MB).
+COUNT_BYTES = 2 << 20
+#: The filter of frequent hashes has 16 bits for each, but no more than 2**28 (32 MB).
 #: A fuller filter lets more rare phrases pass to the exact count.
 FILTER_BITS = (20, 28)
 
@@ -64,11 +64,13 @@ class Phrases:
             value = mix(value + words[step:step + len(value)])
         return value
 
-    def counts(self, shortest: int, longest: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        """``(lang, length, phrase, n)`` of the block's phrases; length 0 stands for all words of a language.
+    def hash_counts(self) -> pa.RecordBatch:
+        """``(hash, n)`` of the block's words and pairs of words."""
+        hashes, n = np.unique(np.append(self.hashes(1), self.hashes(2)[self.places(2)]), return_counts=True)
+        return pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "n": n})
 
-        With the filter ``frequent``, a phrase counts only if both its halves of one word less pass.
-        """
+    def counts(self, longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """``(lang, length, phrase, n)`` of phrases that can be frequent; length 0 stands for all words of a language."""
         if not len(self.spans):
             return
         encoded, langs = self.words.dictionary_encode(), self.langs.dictionary_encode()
@@ -76,6 +78,7 @@ class Phrases:
         lang = langs.indices.to_numpy().astype(np.int64)[self.owners]
         # Numbers are made unique word by word, so that two phrases never share one.
         number, sizes = lang, len(encoded.dictionary)
+        alone, paired = passes(frequent, self.hashes(1)), passes(frequent, self.hashes(2))
         for length in range(longest + 1):
             at = self.places(length)
             if length:
@@ -84,11 +87,9 @@ class Phrases:
                 number = number[:len(names) - length + 1] * sizes + names[length - 1:]
                 if not len(number):
                     return
-            if length < shortest:
-                continue
-            if frequent is not None:
-                halves = passes(frequent, self.hashes(length - 1))
-                at = at[halves[at] & halves[at + 1]]
+                at = at[alone[at]]
+                for step in range(length - 1):
+                    at = at[paired[at + step]]
             _, first, n = np.unique(number[at], return_index=True, return_counts=True)
             first = at[first]
             phrase = pa.array([""] * len(n), pa.large_string())
@@ -107,41 +108,38 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def phrase_filter(phrases: DataFrame, length: int) -> np.ndarray:
-    """Bits that mark the hashes of ``phrases(phrase)``, all of ``length`` words."""
-    least, most = FILTER_BITS
-    size = min(most, max(least, (16 * phrases.count()).bit_length()))
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def frequent_hashes(docs: DataFrame, least: int) -> np.ndarray:
+    """Bits that mark the hashes of words and pairs found at least ``least`` times in ``docs(text)``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                found = Phrases(block)
-                at = np.unique(found.hashes(length)[found.spans.offsets[:-1]] >> np.uint64(64 - size))
-                slot, begin = np.unique(at >> np.uint64(6), return_index=True)
-                bits = np.bitwise_or.reduceat(np.uint64(1) << (at & np.uint64(63)), begin)
-                yield pa.RecordBatch.from_pydict({"slot": pa.array(slot, pa.int32()), "bits": bits.view(np.int64)})
-
-    marked = phrases.select("phrase").mapInArrow(mark, "slot int, bits long").groupBy("slot").agg(
-        F.bit_or("bits").alias("bits")).toArrow()
+            for block in blocks(batch.column("text"), COUNT_BYTES):
+                yield Phrases(block).hash_counts()
+
+    counted = docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    frequent = keep(counted.where(F.col("n") >= least).select("hash"), "frequent-hashes")
+    smallest, largest = FILTER_BITS
+    size = min(largest, max(smallest, (16 * frequent.count()).bit_length()))
+    at = F.shiftrightunsigned("hash", 64 - size)
+    marked = frequent.groupBy(F.shiftright(at, 6).alias("slot")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
     filled = np.zeros(1 << size - 6, "<u8")
     filled[marked["slot"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
     return filled.view(np.uint8)
 
 
-def count_phrases(docs: DataFrame, shortest: int, longest: int, least: int,
-                  frequent: np.ndarray | None = None) -> DataFrame:
+def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``(lang, length, phrase, n)`` of phrases found at least ``least`` times in ``docs(lang, text)``.
 
     Length 0 stands for all words of a language, however few.
     """
-    sent = broadcast(docs.sparkSession, frequent)
+    sent = broadcast(docs.sparkSession, frequent_hashes(docs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = sent()
         for batch in batches:
             done = 0
             for block in blocks(batch.column("text"), COUNT_BYTES):
-                yield from Phrases(block, batch.column("lang")[done:done + len(block)]).counts(shortest, longest, bits)
+                yield from Phrases(block, batch.column("lang")[done:done + len(block)]).counts(longest, bits)
                 done += len(block)
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
@@ -170,12 +168,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST,
     A null ``lang`` counts as ``und``, null texts as empty; repeated rows count
     each time and other columns are ignored.
     """
-    stream = keep(count_phrases(docs, 0, 2, least), "phrases")
-    last = stream
-    for length in range(3, longest + 1):
-        halves = phrase_filter(last.where(F.col("length") == length - 1), length - 1)
-        last = keep(count_phrases(docs, length, length, least, halves), "phrases")
-        stream = stream.unionByName(last)
+    stream = keep(count_phrases(docs, longest, least), "phrases")
     words, size = F.split("phrase", " "), F.col("length")
     phrases = stream.where("length >= 2").select("lang", "phrase", "length", F.col("n").alias("a"), words.alias("words"))
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).select(
