@@ -1,10 +1,10 @@
 """Mixes sources to target weights by cutting each at its exact budget of words.
 
-Every document gets a hash-random key. Within a source, documents are sorted by
-that key and taken until the source's budget is reached; a budget beyond the
-source's size takes it again from the start. The running totals are computed in
-two levels (per range of keys, then inside a range), so that a source holding
-most documents is spread over many tasks.
+Every document gets a hash-random key. Within a source, documents are taken in the
+order of their keys until the source's budget is reached; a budget beyond the source's
+size takes it again from the start. So one key per source, where its budget ends, decides
+about every document. It is found from keys and sizes alone: running totals over ranges of
+keys give the range that holds it, and only that range is sorted. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import keep
 from tillroll.llm.text import NOT_SPACE, by_block
 
 WEIGHTS = (5, 2, 1)
@@ -22,7 +23,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 #: No source gives more than this many times its size.
 MOST_EPOCHS = 2
-#: Each source's keys are cut into 2**RANGE_BITS ranges.
+#: Keys have 63 bits, and each source's keys are cut into 2**RANGE_BITS ranges.
+KEY_BITS = 63
 RANGE_BITS = 12
 SEED = 17
 
@@ -60,6 +62,50 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
         first_level * F.col("weight")).alias("target"))
 
 
+def source_cuts(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """Where the budget of each source of ``sized(source, key, size)`` ends.
+
+    ``(source, source_size, target, whole, cut, part)``: documents are taken ``whole``
+    times, those with a key below ``cut`` once more, and ``part`` words of that at ``cut``.
+    """
+    sized = sized.withColumn("range", F.shiftright("key", KEY_BITS - RANGE_BITS))
+    ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
+    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
+    sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
+    budget = F.round("target").cast("long")
+    whole = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0))
+    targets = keep(source_targets(sizes, weights, share, most).select(
+        "*", whole.alias("whole"), (budget - whole * F.col("source_size")).alias("rest")), "targets")
+
+    of = targets.select(F.col("source").alias("of"), "rest")
+    cut_ranges = ranges.join(of, F.col("source").eqNullSafe(F.col("of"))).where(
+        "before <= rest and rest < before + range_size").select("of", F.col("range").alias("cut_range"), F.expr("rest - before as rest"))
+    inside = sized.join(cut_ranges, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("cut_range")))
+    # Repeated rows share a key; they share the words left for it, too.
+    keys = inside.groupBy("of", "key", "rest").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    start = F.coalesce(F.sum("size").over(
+        Window.partitionBy("of").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cuts = keys.withColumn("start", start).where("start <= rest and rest < start + size").select(
+        "of", F.col("key").alias("cut"), F.expr("(rest - start) div copies as part"))
+    return targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "source_size", "target", "whole", "cut", "part")
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """``(doc, mix)``: each row of ``docs`` as a struct, beside what the mix takes of it."""
+    size, key = word_count(F.col("text")), F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id", "text"), 64 - KEY_BITS)
+    sized = keep(docs.select("source", key.alias("key"), size.alias("size")), "sizes")
+    # One row per source, written first so that its size is known: Spark broadcasts it if it is small.
+    cuts = keep(source_cuts(sized, weights, share, most), "cuts").withColumnRenamed("source", "of")
+    whole_row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")
+    joined = docs.select(whole_row, F.col("source").alias("from"), key.alias("key"), size.alias("size")).join(
+        cuts, F.col("from").eqNullSafe(F.col("of")))
+    once_more = F.when(F.col("key") < F.col("cut"), F.col("size")).when(F.col("key") == F.col("cut"), F.col("part"))
+    taken = F.col("whole") * F.col("size") + F.coalesce(once_more, F.lit(0))
+    return joined.select("doc", F.struct("size", "source_size", "target", taken.alias("taken")).alias("mix"))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
         most: float = MOST_EPOCHS) -> DataFrame:
     """``docs(doc_id, text, source)`` with ``_mix``: a struct of size, source_size, target and taken.
@@ -67,38 +113,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     ``taken`` counts the words that the mix takes of the document, repeats
     included; the one at the cut gives only some of its words. Null or empty
     texts have size 0. The choice depends only on ids and texts, so reruns
-    agree; of exactly repeated rows any may be the one at the cut.
+    agree. An input column ``_mix`` is left out.
     """
-    key = F.xxhash64(F.lit(SEED), "doc_id", "text")
-    sized = docs.withColumn("_mix", F.struct(
-        word_count(F.col("text")).alias("size"), key.alias("key"),
-        F.shiftrightunsigned(key, 64 - RANGE_BITS).alias("range")))
-    ranges = sized.groupBy("source", F.col("_mix.range").alias("range")).agg(F.sum("_mix.size").alias("range_size"))
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("before", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
-    sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
-    plan = ranges.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.struct("source", "range").alias("_part"),
-        F.struct("source_size", "target", "before").alias("_plan"))
-    joined = sized.withColumn("_part", F.struct(F.col("source"), F.col("_mix.range").alias("range"))).join(
-        plan.withColumnRenamed("_part", "_plan_part"), F.col("_part").eqNullSafe(F.col("_plan_part")))
-    inside = Window.partitionBy("_part").orderBy("_mix.key").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("_plan.before") + F.coalesce(F.sum("_mix.size").over(inside), F.lit(0))
-    budget = F.round("_plan.target").cast("long")
-    whole = F.coalesce(F.floor(F.try_divide(budget, F.col("_plan.source_size"))), F.lit(0))
-    rest = budget - whole * F.col("_plan.source_size")
-    size = F.col("_mix.size")
-    taken = whole * size + F.greatest(F.lit(0), F.least(size, rest - F.col("_start")))
-    return joined.withColumn("_start", start).withColumn("_mix", F.struct(
-        size.alias("size"), "_plan.source_size", "_plan.target", taken.alias("taken"))).select(*docs.columns, "_mix")
+    rest = [F.col("doc")[name].alias(name) for name in docs.columns if name != "_mix"]
+    return _mixed(docs, weights, share, most).select(*rest, F.col("mix").alias("_mix"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each time that the mix takes it, with the ``epoch`` from 1.
 
     The document at a source's cut is taken whole if at least half of it lies
-    before the cut.
+    before the cut. If ``docs`` has a column ``epoch``, it stays, and the new one is
+    called ``_epoch``, with as many more underscores as it needs.
     """
-    times = F.round(F.try_divide(F.col("_mix.taken"), F.col("_mix.size"))).cast("int")
-    return mix(docs).where(times > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), times)).alias("epoch"))
+    name = "epoch"
+    while name in docs.columns:
+        name = "_" + name
+    times = F.round(F.try_divide(F.col("mix.taken"), F.col("mix.size"))).cast("int")
+    return _mixed(docs, WEIGHTS, SHARE, MOST_EPOCHS).where(times > 0).select(
+        "doc.*", F.explode(F.sequence(F.lit(1), times)).alias(name))
