@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ FREQUENT = 1 << 21
 PASSES = 2
 RATE = 0.3
 WORD_RATE = 0.5
+#: A copy of the model that is trained on its own gets at least so many tokens, and so many for each
+#: bucket of words. What copies exchange then grows with the corpus, not faster.
+COPY_TOKENS = (1 << 22, 4)
 #: Tokens of a gradient step.
 STEP_TOKENS = 1 << 15
 #: Sums of weights are cut to this size before taking their exponential.
@@ -130,11 +134,15 @@ class ClassModel:
             for feature in range(FEATURES):
                 bucket = part[:, feature] - feature * self.buckets
                 found = np.bincount(bucket) > 0
-                at, place = np.flatnonzero(found), (np.cumsum(found) - 1)[bucket]
-                slope = np.array([np.bincount(place, one) for one in by_class], np.float32).T
+                at, place = np.flatnonzero(found), np.take(np.cumsum(found) - 1, bucket)
+                slope = np.empty((CLASSES, len(at)), np.float32)
+                for one, sums in zip(by_class, slope):
+                    sums[:] = np.bincount(place, one)
                 at += feature * self.buckets
-                seen[at] += (slope ** 2).mean(axis=1)
-                self.weights[at] -= RATE / FEATURES * slope / np.sqrt(seen[at] + 1)[:, None]
+                size = np.take(seen, at) + np.einsum("ij,ij->j", slope, slope) / np.float32(CLASSES)
+                seen[at] = size
+                slope *= RATE / FEATURES / np.sqrt(size + 1)
+                self.weights[at] -= slope.T
 
 
 class WordModel:
@@ -166,16 +174,22 @@ class WordModel:
         """Level by level: tokens with a choice, its sign, their weights' buckets, and the signed log-odds."""
         shift = np.uint64(65 - len(self.weights).bit_length())
         at, node = np.arange(len(leaves)), self.next[2 * self.n + classes]
-        while (inner := node > 0).any():
-            at, node, leaves, contexts = at[inner], node[inner], leaves[inner], contexts[:, inner]
+        while len(inner := np.flatnonzero(node)):
+            if len(inner) < len(node):
+                at, node, leaves = np.take(at, inner), np.take(node, inner), np.take(leaves, inner)
+                contexts = np.take(contexts, inner, axis=1)
             upper = leaves >= node
             where = contexts ^ node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             where *= np.uint64(0xD6E8FEB86659FD93)
-            where = (where >> shift).astype(np.int64)
+            where >>= shift
+            where = where.view(np.int64)
             sign = np.where(upper, np.float32(1), np.float32(-1))
-            odds = self.bias[node] + self.weights[where].sum(axis=0)
-            yield at, sign, where, np.clip(odds * sign, -LARGEST, LARGEST)
-            node = self.next[2 * node + upper]
+            odds = np.take(self.bias, node)
+            for bucket in where:
+                odds += np.take(self.weights, bucket)
+            odds *= sign
+            yield at, sign, where, np.clip(odds, -LARGEST, LARGEST, out=odds)
+            node = np.take(self.next, 2 * node + upper)
 
     def log_chances(self, leaves: np.ndarray, classes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Logarithm of the chance of each token's leaf within its class."""
@@ -189,11 +203,11 @@ class WordModel:
         for begin in range(0, len(leaves), STEP_TOKENS):
             part = slice(begin, begin + STEP_TOKENS)
             for _, sign, where, odds in self._choices(leaves[part], classes[part], contexts[:, part]):
-                error = -sign / (1 + np.exp(odds))
-                size = np.abs(error)
+                size = 1 / (1 + np.exp(odds))
+                step = WORD_RATE * sign * size
                 for bucket in where:
                     np.add.at(seen, bucket, size)
-                    np.add.at(self.weights, bucket, -WORD_RATE * error / (seen[bucket] + 1))
+                    np.add.at(self.weights, bucket, step / (np.take(seen, bucket) + 1))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -216,8 +230,8 @@ def _train(docs: DataFrame, model: LanguageModel, with_words: bool) -> None:
     """One pass: every task trains a copy on its texts, and the copies are averaged.
 
     Class weights count by tokens seen, word weights by the size of their gradients,
-    as most pairs of words occur in few tasks. There is a task for each core, so what
-    is exchanged does not grow with the number of files.
+    as most pairs of words occur in few tasks. The number of copies follows from the
+    training tokens, not from the machines or files at hand.
     """
     spark = docs.sparkSession
     sent = broadcast(spark, model)
@@ -242,22 +256,24 @@ def _train(docs: DataFrame, model: LanguageModel, with_words: bool) -> None:
         for change in ((classes.weights - before) * np.float32(total), (words.weights - words_before) * words_seen, words_seen):
             change = change.reshape(-1, CLASSES)
             moved = np.flatnonzero(change.any(axis=1))
-            yield pa.RecordBatch.from_pydict({"at": pa.array(moved + first, pa.int32()), **{
-                name: pa.array(change[moved, i]) for i, name in enumerate(names)}})
+            yield pa.RecordBatch.from_pydict({
+                "at": pa.array(moved + first, pa.int32()), "tokens": np.zeros(len(moved), np.int64),
+                **{name: pa.array(change[moved, i]) for i, name in enumerate(names)}})
             first += len(change)
-        yield pa.RecordBatch.from_pydict({"at": pa.array([-1], pa.int32()), **{
-            name: pa.array([total], pa.float32()) for name in names}})
+        yield pa.RecordBatch.from_pydict({"at": pa.array([first], pa.int32()), "tokens": pa.array([total], pa.int64()),
+                                          **{name: pa.array([0], pa.float32()) for name in names}})
 
-    sums = docs.select("text").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(
-        learn, "at int, " + ", ".join(f"{n} float" for n in names)).groupBy("at").agg(
-        *[F.sum(name).cast("float").alias(name) for name in names]).toArrow()
+    copies = -(-model.tokens // max(COPY_TOKENS[0], COPY_TOKENS[1] * len(model.within.weights)))
+    sums = docs.select("text").coalesce(copies).mapInArrow(
+        learn, "at int, tokens long, " + ", ".join(f"{n} float" for n in names)).groupBy("at").agg(
+        F.sum("tokens").alias("tokens"), *[F.sum(name).cast("float").alias(name) for name in names]).toArrow()
     at = sums["at"].to_numpy()
     ends = np.cumsum([len(model.classes.weights), *[len(model.within.weights) // CLASSES] * 2])
-    change = np.zeros((ends[-1] + 1, CLASSES), np.float32)  # the last row, at -1, has the tokens
+    change = np.zeros((ends[-1] + 1, CLASSES), np.float32)  # the last row is that of the tokens
     for i, name in enumerate(names):
         change[at, i] = sums[name].to_numpy()
     by_class, by_word, seen = np.split(change[:-1], ends[:-1])
-    model.classes.weights += by_class / max(change[-1, 0], 1)
+    model.classes.weights += by_class / np.float32(max(pc.sum(sums["tokens"]).as_py(), 1))
     model.within.weights += (by_word / np.where(seen > 0, seen, 1)).ravel()
 
 
