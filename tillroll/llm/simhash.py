@@ -172,12 +172,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     grouped = marked.join(near_duplicate_groups(marked), "fp")
     first = grouped.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    copies = marked.groupBy("row_key").count()
-    kept = keep(first.select("first.row_key").join(copies, "row_key"), "kept")
+    stays = first.select("first.row_key", F.lit(True).alias("stays"))
+    # Most documents are the only one of their group. The others are far fewer, so they are
+    # what the texts are joined with: Spark broadcasts them up to its size limit.
     key = "_row_key"
     while key in docs.columns:
         key = "_" + key
+    others = keep(marked.groupBy("row_key").count().join(stays, "row_key", "left").where(
+        "stays is null or count > 1").select(F.col("row_key").alias(key), "stays"), "others")
     keyed = docs.withColumn(key, row_key)
-    single = keyed.join(kept.where("count = 1").select(F.col("row_key").alias(key)), key, "left_semi")
-    repeated = keyed.join(kept.where("count > 1").select(F.col("row_key").alias(key)), key, "left_semi")
+    single = keyed.join(others.select(key), key, "left_anti")
+    repeated = keyed.join(others.where("stays").select(key), key, "left_semi")
     return single.unionByName(repeated.dropDuplicates([key])).select(*[F.col(f"`{c}`") for c in docs.columns])
