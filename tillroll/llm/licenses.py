@@ -3,7 +3,8 @@
 The second is a set-similarity join. The notices' words are ordered from rare to
 frequent in the corpus. A block that contains enough of a notice must share one
 of its rarest words, so only those are joined; length and position then rule out
-most candidates before the exact comparison. All of it is DataFrame expressions.
+most candidates before the exact comparison. Blocks are sentences, so that words
+scattered over a text do not add up to a notice. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -32,16 +33,18 @@ NOTICES = (
      "documentation files", "mit"),
     ("redistribution and use in source and binary forms with or without modification are permitted provided that "
      "the following conditions are met", "bsd"),
-    ("licensed under cc by 4 0", "cc-by-4.0"),
-    ("licensed under cc by nc 4 0", "cc-by-nc-4.0"),
-    ("licensed under cc by sa 4 0", "cc-by-sa-4.0"),
+    ("cc by 4 0", "cc-by-4.0"),
+    ("cc by nc 4 0", "cc-by-nc-4.0"),
+    ("cc by sa 4 0", "cc-by-sa-4.0"),
     ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by-4.0"),
 )
 #: Share of a notice's different words that a block has to contain.
 CONTAINMENT = 0.9
+#: Sentences of more words are cut into blocks of this many, each overlapping the next by half.
+BLOCK_WORDS = 64
 
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_BLANK_LINE = r"\n[ \t\r]*\n"
+_SENTENCE_END = r"(?<=[.!?])\s+|\n[ \t\r]*\n"
 
 
 def _words(text: Column) -> Column:
@@ -79,57 +82,84 @@ def _by_frequency(docs: DataFrame, notices: DataFrame) -> Column:
     return F.array(*[F.lit(w.word) for w in ranked.agg(F.array_sort(F.collect_list("w"))).first()[0]])
 
 
+def _rarest(notices: DataFrame, order: Column, threshold: float) -> DataFrame:
+    """A row for each of a notice's rarest words, one of which any block that holds enough of the notice has."""
+    ordered = notices.withColumn("words", F.array_intersect(order, "words")).withColumn(
+        "needed", F.ceil(F.size("words") * threshold - 1e-9).cast("int"))
+    return ordered.select("*", F.posexplode(F.slice("words", 1, F.size("words") - F.col("needed") + 1)).alias("at", "word"))
+
+
 def containing_blocks(blocks: DataFrame, notices: DataFrame, order: Column, threshold: float) -> DataFrame:
-    """``(doc, notice, label, containment)`` for blocks that hold enough of a notice's words.
+    """Every pair of a block and a notice of which it holds at least ``threshold`` of the different words.
 
-    ``blocks(doc, block, shared)`` has each block's words that occur in any
-    notice, in the same order from rare to frequent as ``order``. A notice whose
-    words all belong to a longer one found in the same block is left out, such
-    as another version of the same license.
+    ``blocks(shared, ...)`` has each block's words that occur in any notice, in
+    the same order from rare to frequent as ``order``. Returns the columns of both,
+    with ``both``, the words of the notice in the block, and ``containment``, their share.
     """
-    ordered = notices.select("notice", "label", F.array_intersect(order, F.col("words")).alias("words"))
-    needed = F.ceil(F.size("words") * threshold - 1e-9)
-    prefixes = ordered.withColumn("needed", needed).select(
-        "*", F.posexplode(F.slice("words", F.lit(1), (F.size("words") - F.col("needed") + 1).cast("int"))).alias("at", "word"))
-    pairs = (blocks.select("*", F.posexplode("shared").alias("block_at", "word"))
-             .join(F.broadcast(prefixes), "word")
-             .where(F.size("shared") >= F.col("needed"))
-             .where(F.least(F.size("words") - F.col("at"), F.size("shared") - F.col("block_at"))
-                    + F.least("at", "block_at") >= F.col("needed")))
     both = F.array_intersect("words", "shared")
-    found = pairs.where(F.size(both) >= F.col("needed")).select("doc", "block", F.struct(
-        "notice", "label", both.alias("both"), (F.size(both) / F.size("words")).alias("containment")).alias("match"))
-    # A block's matches are at most as many as there are notices.
-    together = found.groupBy("doc", "block").agg(F.collect_set("match").alias("matches"))
-    longest = F.expr("""filter(matches, x -> not exists(matches, y ->
-        size(y.both) > size(x.both) and size(array_except(x.both, y.both)) = 0))""")
-    return together.select("doc", F.inline(longest)).select("doc", "notice", "label", "containment")
+    return (blocks.select("*", F.posexplode("shared").alias("block_at", "word"))
+            .join(F.broadcast(_rarest(notices, order, threshold)), "word")
+            .where(F.size("shared") >= F.col("needed"))
+            .where(F.least(F.size("words") - F.col("at"), F.size("shared") - F.col("block_at"))
+                   + F.least("at", "block_at") >= F.col("needed"))
+            .withColumn("both", both)
+            # A pair can share several rare words; it counts at the first.
+            .where((F.size("both") >= F.col("needed")) & (F.col("word") == F.get("both", F.lit(0))))
+            .select(*blocks.columns, *notices.columns, "both", (F.size("both") / F.size("words")).alias("containment")))
+
 
+def _blocks(text: Column, order: Column) -> Column:
+    """The notice words in each sentence of a text, from rare to frequent; sentences without any are left out."""
+    half = BLOCK_WORDS // 2
 
-def scan_licenses(docs: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - half - 1), F.lit(half))
+        return F.transform(starts, lambda start: F.array_intersect(order, F.slice(words, start + 1, BLOCK_WORDS)))
+
+    sentences = F.transform(F.split(text, _SENTENCE_END), _words)
+    return F.filter(F.flatten(F.transform(sentences, cut)), lambda shared: F.size(shared) > 0)
+
+
+def scan_licenses(docs: DataFrame, threshold: float = CONTAINMENT,
+                  notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """License phrases and notices in every row of ``docs(doc_id, text)``.
 
     Returns ``doc_id``; ``n_words``; ``n_base``, ``first_word`` and ``last_word``,
     the number and the outermost word positions of phrases; ``base_labels``;
     ``labels``, which adds those of contained notices; and ``score``, 1 where a
     phrase occurs, else the largest containment that meets the threshold, else 0.
-    A null text counts as empty; repeated rows each give a row.
+    A notice whose words found in a block all belong to another one there, such as
+    another version of the same license, gives its label only if the text has it
+    word for word. A null text counts as empty; repeated rows each give a row.
     """
-    notices = keep(notices_table(docs.sparkSession), "notices")
-    order = _by_frequency(docs, notices)
+    listed = keep(notices_table(docs.sparkSession, notices), "notices")
+    order = _by_frequency(docs, listed)
+    # At most as many as the notices have words.
+    rarest = F.array(*[F.lit(row.word) for row in _rarest(listed, order, threshold).select("word").distinct().collect()])
     words = F.col("all_words")
     places = {label: _places(words, phrase) for phrase, label in PHRASES.items()}
     labels = F.array_compact(F.array(*[F.when(F.size(F.col(f"places.`{label}`")) > 0, label) for label in places]))
-    blocks = F.transform(F.split(F.coalesce("text", F.lit("")), _BLANK_LINE), lambda b: F.array_intersect(order, _words(b)))
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    verbatim = F.array_compact(F.array(*[
+        F.when(F.contains(spaced, F.concat(F.lit(" "), F.array_join(_words(F.lit(text)), " "), F.lit(" "))), i)
+        for i, (text, _) in enumerate(notices)]))
+    may_match = F.arrays_overlap(words, rarest)
     scanned = keep(
         docs.select("doc_id", "text", _words(F.coalesce("text", F.lit(""))).alias("all_words"))
         .select("doc_id", F.size(words).alias("n_words"), F.struct(*[p.alias(k) for k, p in places.items()]).alias("places"),
-                F.filter(blocks, lambda b: F.size(b) > 1).alias("blocks"))
-        .select(F.monotonically_increasing_id().alias("doc"), "doc_id", "n_words", "blocks",
+                F.when(may_match, _blocks(F.col("text"), order)).alias("blocks"), F.when(may_match, verbatim).alias("verbatim"))
+        .select(F.monotonically_increasing_id().alias("doc"), "doc_id", "n_words", "blocks", "verbatim",
                 F.concat(*[F.col(f"places.`{label}`") for label in places]).alias("places"), labels.alias("base")),
         "licenses")
-    found = containing_blocks(scanned.select("doc", F.posexplode("blocks").alias("block", "shared")), notices, order, threshold)
-    by_doc = found.groupBy("doc").agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
+    found = containing_blocks(
+        scanned.select("doc", "verbatim", F.posexplode("blocks").alias("block", "shared")), listed, order, threshold)
+    # A block's matches are at most as many as there are notices.
+    match = F.struct("label", "both", "containment", F.array_contains("verbatim", F.col("notice")).alias("verbatim"))
+    together = found.groupBy("doc", "block").agg(F.collect_list(match).alias("matches"))
+    own = F.expr("""filter(matches, x -> x.verbatim or not exists(matches, y ->
+        size(y.both) > size(x.both) and size(array_except(x.both, y.both)) = 0))""")
+    by_doc = together.select("doc", F.inline(own)).groupBy("doc").agg(
+        F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     text = lambda column: F.array_join(F.array_sort(column), ",")
     return scanned.join(by_doc, "doc", "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("places").cast("long").alias("n_base"),
