@@ -9,6 +9,7 @@ store under the session's shared folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import upper_case_columns
 from tillroll.functions.ratings import parse_rating, rating_to_json
 from tillroll.functions.times import parse_timestamp_text
-from tillroll.operators import aggregates, joins, merge, ordering, quality, query_log, rollups, windows
+from tillroll.operators import aggregates, joins, merge, ordering, quality, query_log, result_cache, rollups, windows
 from tillroll.operators import prices as price_operators
-from tillroll.plans import checks, customers, generate, loads, pipeline, prices, reports, views
+from tillroll.plans import checks, customers, generate, loads, masked_copy, pipeline, prices, reports, views
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import FACT_SALES, LANDED_FILES, QUERY_HISTORY, STG_PRODUCTS_RAW, TABLE_SCHEMAS
 from tillroll.session import utc_now
@@ -288,6 +289,11 @@ def audit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return query_log.audit_anomalies(_tables(spark, folder).query_history)
 
 
+def result_cache_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged query: the runs that a 24-hour result cache could have answered, and the time saved."""
+    return result_cache.result_cache_savings(_tables(spark, folder).query_history)
+
+
 # -- product upsert, loads, tables and files ------------------------------------
 # Jobs that write run in a fresh table store under the session's shared folder.
 
@@ -423,6 +429,24 @@ def create_reporting_views(spark: SparkSession, folder: str) -> DataFrame:
     return views.create_reporting_views(store)
 
 
+# The session setting that holds the secret for masked copies.
+MASKING_SECRET = "spark.tillroll.maskingSecret"
+
+
+def clone_masked_warehouse(spark: SparkSession, folder: str, name: str = "masked", secret: str | None = None) -> DataFrame:
+    """Copy the stored products and sales with customers masked; return the copy's sales.
+
+    Without ``secret`` the session's ``spark.tillroll.maskingSecret`` counts. If that is unset
+    too, it gets a new random secret, so tokens then agree within this session only.
+    """
+    secret = secret or spark.conf.get(MASKING_SECRET, None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set(MASKING_SECRET, secret)
+    store = _seeded_store(spark, folder, "masked-copy", STAGING_TABLES + CORE_TABLES)
+    return masked_copy.masked_sales(masked_copy.clone_masked_warehouse(store, name, secret))
+
+
 STORED_TABLES = ("stg_products_raw", "stg_sales_raw", "dim_products", "fact_sales", "api_responses",
                  "landed_files", "query_history")
 
