@@ -169,6 +169,28 @@ def test_kneser_ney_chances_sum_to_one_and_unlikely_text_is_rejected(spark):
     assert [row.doc_id for row in quality_rules.rule_verdicts(docs).where("not kept").collect()] == [99]
 
 
+def test_rare_runs_count_in_a_large_corpus(spark):
+    """Runs of four texts are as likely beside millions of other characters as without them."""
+    texts = [(i, _text(40, 60), "aa") for i in range(4)]
+    filler = [(9, "0 " * 4_000_000, "bb")]
+    schema = "doc_id long, text string, lang string"
+    alone, beside = (
+        quality_rules.rule_verdicts(spark.createDataFrame(rows, schema)).where("doc_id = 0").first().log_perplexity
+        for rows in (texts, texts + filler))
+    assert beside == pytest.approx(alone, abs=0.1)
+
+
+@pytest.mark.parametrize("held", [0, 300])
+def test_runs_that_tasks_do_not_hold_are_joined(spark, docs, monkeypatch, held):
+    whole = {row.doc_id: row for row in quality_rules.rule_verdicts(docs).collect()}
+    kept = sorted(map(str, quality_rules.drop_rejected(docs).collect()))
+    monkeypatch.setattr(quality_rules, "HELD", held)
+    for text, row in _by_text(docs, quality_rules.rule_verdicts(docs)):
+        assert row.log_perplexity == pytest.approx(whole[row.doc_id].log_perplexity), text
+        assert row.kept == whole[row.doc_id].kept
+    assert sorted(map(str, quality_rules.drop_rejected(docs).collect())) == kept
+
+
 def test_rules_keep_whole_rows_whatever_their_columns(spark):
     words = [" ".join(f"w{(i * k) % 97}" for k in range(1, 60)) for i in range(1, 12)]
     rows = [(i, text, "en", i, i, "x") for i, text in enumerate([*words, words[0], "too short", None])]
