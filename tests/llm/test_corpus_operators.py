@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (
     decontaminate, language, licenses, maxent, mixing, quality_rank, quality_rules, simhash, toxicity, url_filter,
 )
@@ -407,3 +408,24 @@ def test_links_of_up_to_three_bits_anywhere_are_found(spark):
     for row in simhash.near_duplicate_groups(spark.createDataFrame(signed, "fp long")).collect():
         found[row.component].add(row.fp % (1 << 64))
     assert set(map(frozenset, found.values())) == _groups(sorted(values))
+
+
+def test_stages_send_documents_to_python_in_small_batches(spark, docs):
+    import pyarrow as pa
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def most_rows() -> int:
+        """The largest batch that Python gets after a stage of the pipeline."""
+        assert corpus_pipeline.mixed(spark, docs, "").count() > 0
+        rows = spark.range(0, 9000, 1, 1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [batch.num_rows]}) for batch in batches), "n long")
+        return rows.agg(F.max("n")).first()[0]
+
+    before = spark.conf.getAll.get(name)
+    try:
+        spark.conf.unset(name)
+        assert most_rows() <= 2000
+        spark.conf.set(name, "4500")  # what the session sets itself stays
+        assert most_rows() == 4500
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
